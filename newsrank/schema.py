@@ -85,3 +85,6 @@ RANKED_NAMES_DDL = "day string, name string, count bigint, rank int"
 # The substring that marks category entries rather than names.
 DEFAULT_MARKER = "Category"
 DEFAULT_K = 10
+
+# The record schema as a DDL string, for readers and ``from_csv``.
+RECORD_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields)
