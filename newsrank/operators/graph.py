@@ -69,7 +69,7 @@ def pagerank(
     dst: str = "name_b",
     weight: str = "weight",
     damping: float = 0.85,
-    rel_tol: float = 1e-6,
+    rel_tol: float = 1e-5,
     steps_per_check: int = 10,
     max_iter: int = 10000,
     tol: float | None = None,

@@ -152,7 +152,7 @@ def distinct_row_names(df: DataFrame, row_id: str, marker: str = DEFAULT_MARKER,
     needed to gather a record's names.
     """
     entries = name_entries(df, "strip", keep=[row_id, *keep])
-    names = F.array_sort(
+    names = F.sort_array(
         F.array_distinct(
             F.filter("entries", lambda e: (e != F.lit("")) & ~e.contains(marker))
         )

@@ -38,9 +38,17 @@ def pairs_of(names: Column) -> Column:
 
 
 def co_mention_pairs(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
-    """One row per (record, pair): ``day, name_a, name_b``."""
+    """One row per (record, pair): ``day, name_a, name_b``.
+
+    Each name of a record's sorted array is paired with the names after it,
+    using two code-generated generators (no intermediate array of pairs).
+    """
     rows = row_names(records, marker).where(F.size("names") >= 2)
-    return rows.select("day", F.inline(pairs_of(F.col("names"))))
+    firsts = rows.select("day", "names", F.posexplode("names").alias("i", "name_a"))
+    rest = F.slice("names", F.col("i") + 2, F.size("names") - F.col("i") - 1)
+    return firsts.where(F.col("i") < F.size("names") - 1).select(
+        "day", "name_a", F.explode(rest).alias("name_b")
+    )
 
 
 def co_mentions_daily(records: DataFrame, k: int = DEFAULT_K, marker: str = DEFAULT_MARKER) -> DataFrame:

@@ -67,8 +67,10 @@ def start(
 
 
 def _unloaded_first_deliveries(batch: DataFrame, registry: str, batch_id: int) -> DataFrame:
+    """Lines of the first delivery of each segment not loaded by an earlier
+    batch; persisted because several writes of the batch read it."""
     loaded = read_before(batch.sparkSession, registry, batch_id, LOADED_DDL)
-    return first_deliveries(new_segments(batch, loaded))
+    return first_deliveries(new_segments(batch, loaded)).persist()
 
 
 def _register(todo: DataFrame, registry: str, batch_id: int) -> None:
@@ -92,6 +94,7 @@ def ingest_handler(root: str) -> Handler:
             _register(todo, f"{root}/loaded", batch_id)
         finally:
             split.unpersist()
+            todo.unpersist()
 
     return handle
 
@@ -164,6 +167,7 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
         )
         ranked = top_with_ties(counts.drop(BATCH_COL), ["day"], "count", k)
         ranked.write.mode("overwrite").parquet(f"{root}/top")
+        todo.unpersist()
 
     return handle
 
@@ -226,6 +230,7 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
             _register(todo, f"{root}/loaded", batch_id)
         finally:
             steps.unpersist()
+            todo.unpersist()
 
     return handle
 
