@@ -43,12 +43,7 @@ def co_mention_pairs(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFr
     Each name of a record's sorted array is paired with the names after it,
     using two code-generated generators (no intermediate array of pairs).
     """
-    rows = row_names(records, marker).where(F.size("names") >= 2)
-    firsts = rows.select("day", "names", F.posexplode("names").alias("i", "name_a"))
-    rest = F.slice("names", F.col("i") + 2, F.size("names") - F.col("i") - 1)
-    return firsts.where(F.col("i") < F.size("names") - 1).select(
-        "day", "name_a", F.explode(rest).alias("name_b")
-    )
+    return pairs_from_rows(row_names(records, marker).where(F.size("names") >= 2))
 
 
 def co_mentions_daily(records: DataFrame, k: int = DEFAULT_K, marker: str = DEFAULT_MARKER) -> DataFrame:
@@ -83,10 +78,36 @@ def top_co_mentions_of_name(
     return top_with_ties(count_items(others, ["name"]), [], "count", k).select("name", "count", "rank")
 
 
+def frequent_row_names(records: DataFrame, min_rows: int, marker: str = DEFAULT_MARKER) -> DataFrame:
+    """``day, names`` per record, keeping only names that occur in at least
+    ``min_rows`` records of the whole table.
+
+    A pair of names cannot co-occur in more records than either name occurs
+    in, so pairs that reach ``min_rows`` only involve such names.  Dropping
+    the others before pairing is exact and removes most pairs, since most
+    names are rare.  Each record gets an id so its kept names can be gathered
+    again; that group is one record's list.
+    """
+    rows = row_names(records, marker).where(F.size("names") >= 2).withColumn("rid", F.monotonically_increasing_id())
+    flat = rows.select("rid", "day", F.explode("names").alias("name"))
+    frequent = flat.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_rows)
+    kept = flat.join(frequent.select("name"), "name", "left_semi")
+    regrouped = kept.groupBy("rid", "day").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    return regrouped.where(F.size("names") >= 2).select("day", "names")
+
+
+def pairs_from_rows(rows: DataFrame) -> DataFrame:
+    """``day, name_a, name_b`` for every pair of each row's sorted names."""
+    firsts = rows.select("day", "names", F.posexplode("names").alias("i", "name_a"))
+    rest = F.slice("names", F.col("i") + 2, F.size("names") - F.col("i") - 1)
+    return firsts.where(F.col("i") < F.size("names") - 1).select("day", "name_a", F.explode(rest).alias("name_b"))
+
+
 def co_mention_edges(records: DataFrame, min_rows: int = 3, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Undirected weighted edges ``name_a < name_b`` co-occurring in at least
     ``min_rows`` records over the whole table."""
-    pairs = co_mention_pairs(records, marker)
+    rows = frequent_row_names(records, min_rows, marker) if min_rows > 1 else row_names(records, marker)
+    pairs = pairs_from_rows(rows)
     weights = pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("weight"))
     return weights.where(F.col("weight") >= min_rows)
 

@@ -30,7 +30,7 @@ from newsrank.operators.records import (
 )
 from newsrank.plans.segments import new_segments, segment_updates
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS, RECORD_DDL, SEGMENT_SCHEMA
-from newsrank.streaming.state import BATCH_COL, latest_before, read_all, read_before, write_batch
+from newsrank.streaming.state import BATCH_COL, latest, latest_before, read_all, read_before, write_batch
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -162,10 +162,8 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
             )
         write_batch(delta, f"{root}/counts", batch_id)
         _register(todo, f"{root}/loaded", batch_id)
-        counts = spark.read.schema(f"{COUNTS_DDL}, {BATCH_COL} long").parquet(f"{root}/counts").where(
-            F.col(BATCH_COL) == batch_id
-        )
-        ranked = top_with_ties(counts.drop(BATCH_COL), ["day"], "count", k)
+        counts = spark.read.schema(COUNTS_DDL).parquet(f"{root}/counts/{BATCH_COL}={batch_id}")
+        ranked = top_with_ties(counts, ["day"], "count", k)
         ranked.write.mode("overwrite").parquet(f"{root}/top")
         todo.unpersist()
 
@@ -238,13 +236,12 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
 def late_dropped_counts(spark: SparkSession, root: str) -> DataFrame | None:
     """Final counts: closed days plus the latest open state."""
     closed = read_all(spark, f"{root}/closed", COUNTS_DDL)
-    opened = read_all(spark, f"{root}/open", COUNTS_DDL)
+    opened = latest(spark, f"{root}/open", COUNTS_DDL)
     parts = []
     if closed is not None:
         parts.append(closed.drop(BATCH_COL))
     if opened is not None:
-        last = opened.agg(F.max(BATCH_COL).alias("m")).first()["m"]
-        parts.append(opened.where(F.col(BATCH_COL) == last).drop(BATCH_COL))
+        parts.append(opened.drop(BATCH_COL))
     if not parts:
         return None
     out = parts[0]
@@ -273,8 +270,5 @@ def upsert_handler(root: str, base: DataFrame) -> Handler:
 
 
 def upserted_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
-    df = read_all(spark, f"{root}/table")
-    if df is None:
-        return base.select(*RECORD_COLUMNS)
-    last = df.agg(F.max(BATCH_COL).alias("m")).first()["m"]
-    return df.where(F.col(BATCH_COL) == last).select(*RECORD_COLUMNS)
+    df = latest(spark, f"{root}/table", RECORD_DDL)
+    return base.select(*RECORD_COLUMNS) if df is None else df.select(*RECORD_COLUMNS)

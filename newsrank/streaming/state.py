@@ -1,8 +1,10 @@
 """Tables whose partitions are keyed by micro-batch id.
 
 A micro-batch writes its rows to ``<table>/batch_id=<id>`` and reads what
-earlier batches wrote with ``read_before``.  Replaying a batch overwrites
-exactly its own partition, which makes each micro-batch idempotent.
+earlier batches wrote with ``read_before`` or ``latest_before``.  Replaying a
+batch overwrites exactly its own partition, which makes each micro-batch
+idempotent.  Earlier partitions are found by listing the table folder (a
+metadata call on the driver), so no Spark job is spent on finding them.
 """
 
 from __future__ import annotations
@@ -13,11 +15,23 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the committed batch partitions of a table, ascending."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH_COL}="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -32,33 +46,33 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """Every partition of a batch table (with ``batch_id``), or None when
-    nothing was written yet."""
-    if not _exists(spark, path):
+def _read(spark: SparkSession, path: str, ids: list[int], schema: str | None) -> DataFrame | None:
+    if not ids:
         return None
-    reader = spark.read
+    reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(f"{schema}, {BATCH_COL} long")
-    return reader.parquet(path)
+    return reader.parquet(*[f"{path}/{BATCH_COL}={i}" for i in ids])
+
+
+def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Every partition of a batch table (with ``batch_id``), or None when
+    nothing was written yet."""
+    return _read(spark, path, batch_ids(spark, path), schema)
 
 
 def read_before(spark: SparkSession, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``; the filter on the
-    partition column prunes the later partitions."""
-    df = read_all(spark, path, schema)
-    if df is None:
-        return None
-    return df.where(F.col(BATCH_COL) < batch_id)
+    """Rows written by batches before ``batch_id``."""
+    return _read(spark, path, [i for i in batch_ids(spark, path) if i < batch_id], schema)
 
 
 def latest_before(spark: SparkSession, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
     """The partition of the latest batch before ``batch_id`` (a versioned
     table keeps one full version per batch)."""
-    df = read_before(spark, path, batch_id, schema)
-    if df is None:
-        return None
-    last = df.agg(F.max(BATCH_COL).alias("m")).first()["m"]
-    if last is None:
-        return None
-    return df.where(F.col(BATCH_COL) == last)
+    ids = [i for i in batch_ids(spark, path) if i < batch_id]
+    return _read(spark, path, ids[-1:], schema)
+
+
+def latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The partition of the latest batch."""
+    return _read(spark, path, batch_ids(spark, path)[-1:], schema)
