@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsrank.operators.graph import connected_components, pagerank
 from newsrank.operators.mentions import distinct_row_names, mentions
-from newsrank.operators.ranking import count_items, top_with_ties
+from newsrank.operators.ranking import count_items, null_safe_join, top_exact, top_with_ties
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER
 
 
@@ -46,9 +46,41 @@ def co_mention_pairs(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFr
     return pairs_from_rows(row_names(records, marker).where(F.size("names") >= 2))
 
 
-def co_mentions_daily(records: DataFrame, k: int = DEFAULT_K, marker: str = DEFAULT_MARKER) -> DataFrame:
-    """Daily top pairs of names mentioned in the same article, ties kept."""
-    counts = count_items(co_mention_pairs(records, marker), ["day", "name_a", "name_b"])
+def _regroup(flat: DataFrame) -> DataFrame:
+    grouped = flat.groupBy("rid", "day").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    return grouped.where(F.size("names") >= 2).select("day", "names")
+
+
+def co_mentions_daily(
+    records: DataFrame, k: int = DEFAULT_K, marker: str = DEFAULT_MARKER, probe: int | None = 50
+) -> DataFrame:
+    """Daily top pairs of names mentioned in the same article, ties kept.
+
+    With ``probe`` set, pairs are pruned exactly before they are generated:
+    the pairs among each day's ``probe`` most frequent names give a lower
+    bound ``L`` on the day's k-th largest pair count, every reported pair has
+    a count of at least ``L``, and a pair cannot occur in more articles than
+    either of its names, so names found in fewer than ``L`` articles of the
+    day are dropped before pairing.  Counts of the remaining pairs are exact.
+    """
+    if not probe:
+        counts = count_items(co_mention_pairs(records, marker), ["day", "name_a", "name_b"])
+        return top_with_ties(counts, ["day"], "count", k)
+    rows = row_names(records, marker).where(F.size("names") >= 2).withColumn("rid", F.monotonically_increasing_id())
+    flat = rows.select("rid", "day", F.explode("names").alias("name"))
+    freq = flat.groupBy("day", "name").agg(F.count(F.lit(1)).alias("rows"))
+    probe_names = top_exact(freq, ["day"], ["name"], "rows", probe).select("day", "name")
+    probe_flat = null_safe_join(flat, probe_names, ["day", "name"], "left_semi")
+    probe_counts = count_items(pairs_from_rows(_regroup(probe_flat)), ["day", "name_a", "name_b"])
+    kth = top_exact(probe_counts, ["day"], ["name_a", "name_b"], "count", k)
+    bound = kth.groupBy("day").agg(
+        F.when(F.count(F.lit(1)) >= k, F.min("count")).otherwise(F.lit(1)).alias("bound")
+    )
+    kept_names = null_safe_join(freq, bound, ["day"], "left").where(
+        F.col("rows") >= F.coalesce(F.col("bound"), F.lit(1))
+    ).select("day", "name")
+    kept = null_safe_join(flat, kept_names, ["day", "name"], "left_semi")
+    counts = count_items(pairs_from_rows(_regroup(kept)), ["day", "name_a", "name_b"])
     return top_with_ties(counts, ["day"], "count", k)
 
 

@@ -278,13 +278,17 @@ def top_names_by_source(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def top_names_by_country(records: DataFrame, catalog: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Daily top names per source country from the catalog, ties kept.
 
-    The catalog is a dimension table; Spark broadcasts it when its size is
-    under the broadcast threshold and falls back to a shuffle join otherwise.
+    The catalog is joined per record, before the names list is exploded, so
+    the join sees one row per article rather than one per mention.  It is a
+    dimension table: Spark broadcasts it while its size is under the
+    broadcast threshold and falls back to a shuffle join otherwise.
     """
-    m = mentions(records, keep=["SourceCommonName"]).withColumn("_src", F.lower("SourceCommonName"))
+    slim = records.where(F.col("AllNames").isNotNull()).select(
+        "DATE", "AllNames", F.lower("SourceCommonName").alias("_src")
+    )
     cat = catalog.select(F.col("SourceCommonName").alias("_src"), "country")
-    joined = m.join(cat, "_src", "left")
-    counts = count_items(joined, ["country", "day", "name"])
+    joined = slim.join(cat, "_src", "left")
+    counts = count_items(mentions(joined, keep=["country"]), ["country", "day", "name"])
     return top_with_ties(counts, ["country", "day"], "count", k)
 
 
