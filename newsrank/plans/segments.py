@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.functions.text import day_prefix, strip_trailing_cr
+from newsrank.functions.dates import parse_stamp
+from newsrank.functions.text import day_prefix
 from newsrank.operators.records import (
     accepted_records,
     first_deliveries,
@@ -85,7 +86,7 @@ def segment_load_audit(segments: DataFrame) -> DataFrame:
         F.count_if(~good).alias("rejected"),
         (F.count(F.lit(1)) - F.countDistinct("value")).alias("repeated_lines"),
     )
-    stamp = F.try_to_timestamp(F.substring("segment", 1, 14), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
+    stamp = parse_stamp(F.substring("segment", 1, 14))
     joined = deliveries.join(lines, "segment", "left")
     lag = F.timestamp_diff("MICROSECOND", stamp, F.col("first_arrival")) / F.lit(1_000_000.0)
     return joined.select(

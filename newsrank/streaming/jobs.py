@@ -66,6 +66,12 @@ def start(
     return writer.start()
 
 
+def _ntz(value) -> "F.Column":
+    """A zone-less timestamp literal from a naive datetime, independent of
+    the Python and session time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _unloaded_first_deliveries(batch: DataFrame, registry: str, batch_id: int) -> DataFrame:
     """Lines of the first delivery of each segment not loaded by an earlier
     batch; persisted because several writes of the batch read it."""
@@ -196,7 +202,7 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
         earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.max("step_max").over(earlier)
         if prev_high is not None:
-            prior = F.greatest(prior, F.lit(prev_high).cast("timestamp_ntz"))
+            prior = F.greatest(prior, _ntz(prev_high))
         steps = steps.select(
             "arrived_at", "step_max", (prior - F.expr(f"INTERVAL {delay_hours} HOURS")).alias("wm")
         ).persist()
@@ -214,7 +220,7 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
                     F.sum("count").cast("bigint").alias("count")
                 )
             if high is not None:
-                next_wm = F.lit(high).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay_hours} HOURS")
+                next_wm = _ntz(high) - F.expr(f"INTERVAL {delay_hours} HOURS")
                 day_end = F.to_timestamp_ntz(F.date_add(F.to_date("day"), 1))
                 closed = day_end <= next_wm
             else:
