@@ -17,7 +17,7 @@ from newsrank.plans import cooccurrence, names, quality, segments, trends
 from newsrank.plans.files import top_names_from_files, top_names_lists_from_files, top_names_report
 from newsrank.operators.mentions import all_mode_mentions
 from newsrank.operators.ranking import count_items
-from newsrank.schema import DEFAULT_K, DEFAULT_MARKER
+from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS
 from newsrank.session import scratch_path
 from newsrank.sources.tables import read_catalog, read_records, read_segments
 
@@ -333,7 +333,7 @@ def segment_ingest(spark: SparkSession, tables_dir: str, out: str | None = None)
     Returns the record table."""
     root = _out(spark, out, "segment_ingest")
     load_into(spark, read_segments(spark, tables_dir), root)
-    return spark.read.parquet(f"{root}/records").select("segment", "line_no", *_record_cols())
+    return spark.read.parquet(f"{root}/records").select("segment", "line_no", *RECORD_COLUMNS)
 
 
 def bad_line_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -359,12 +359,6 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def _record_cols() -> list[str]:
-    from newsrank.schema import RECORD_COLUMNS
-
-    return list(RECORD_COLUMNS)
-
-
 def segment_load_audit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the per-segment delivery and load audit; return it."""
     path = _out(spark, out, "segment_load_audit")
@@ -405,3 +399,16 @@ def rerun_day_overwrite(
         segments.write_day_table(names.top_names(records, "strip", k), path)
     segments.rerun_day(records, path, day, lambda r: names.top_names(r, "strip", k))
     return segments.read_day_table(spark, path).select("day", "name", "count", "rank")
+
+
+# -- monitors ------------------------------------------------------------------
+
+
+def source_name_concentration(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Share of each source's mentions that go to its ``k`` top names."""
+    return names.source_name_concentration(read_records(spark, tables_dir), k)
+
+
+def name_tone_shift_daily(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Names whose average tone moved most since the previous day."""
+    return trends.name_tone_shift_daily(read_records(spark, tables_dir), k)

@@ -385,3 +385,20 @@ def name_entries_unpacked(records: DataFrame) -> DataFrame:
         F.when(has_offset, F.regexp_extract("entry", m, 1)).otherwise(F.col("entry")).alias("name"),
         F.when(has_offset, F.regexp_extract("entry", m, 2)).try_cast("bigint").alias("char_offset"),
     )
+
+
+def source_name_concentration(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Per source, the share of its mentions that go to its ``k`` most
+    mentioned names (count descending, then name): a monitor for sources
+    that push a few names.  A NULL source is a group of its own."""
+    counts = count_items(mentions(records, keep=["SourceCommonName"]), ["SourceCommonName", "name"])
+    top = top_exact(counts, ["SourceCommonName"], ["name"], "count", k)
+    top_sum = top.groupBy("SourceCommonName").agg(F.sum("count").cast("bigint").alias("top_mentions"))
+    totals = counts.groupBy("SourceCommonName").agg(F.sum("count").cast("bigint").alias("mentions"))
+    joined = null_safe_join(totals, top_sum, ["SourceCommonName"])
+    return joined.select(
+        "SourceCommonName",
+        "mentions",
+        "top_mentions",
+        (F.col("top_mentions") / F.col("mentions")).alias("top_share"),
+    )

@@ -134,3 +134,27 @@ def top10_streaks(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         F.col("longest_days").cast("int").alias("longest_days"),
         F.date_format(F.date_from_unix_date("start"), "yyyyMMdd").alias("streak_start"),
     )
+
+
+def name_tone_shift_daily(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Per valid day, the names whose average article tone moved most
+    (in absolute value) against the previous calendar day, ties kept.
+
+    Only names with a tone on both days take part.
+    """
+    from newsrank.plans.names import name_tone_daily
+
+    tone = name_tone_daily(records).where(F.col("avg_tone").isNotNull())
+    dated = tone.withColumn("date", valid_day_date("day")).where(F.col("date").isNotNull())
+    dated = dated.withColumn("dn", F.unix_date("date"))
+    w = Window.partitionBy("name").orderBy("dn")
+    with_prev = dated.select(
+        "day",
+        "name",
+        "avg_tone",
+        F.when(F.lag("dn").over(w) == F.col("dn") - 1, F.lag("avg_tone").over(w)).alias("previous_tone"),
+    ).where(F.col("previous_tone").isNotNull())
+    shifts = with_prev.withColumn("shift", F.col("avg_tone") - F.col("previous_tone")).withColumn(
+        "_abs", F.abs("shift")
+    )
+    return top_with_ties(shifts, ["day"], "_abs", k).drop("_abs")
