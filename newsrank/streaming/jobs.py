@@ -30,7 +30,17 @@ from newsrank.operators.records import (
 )
 from newsrank.plans.segments import new_segments, segment_updates
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS, RECORD_DDL, SEGMENT_SCHEMA
-from newsrank.streaming.state import BATCH_COL, latest, latest_before, read_all, read_before, write_batch
+from newsrank.streaming.state import (
+    BATCH_COL,
+    exists,
+    key_filter,
+    latest,
+    latest_before,
+    read_all,
+    read_before,
+    replace_partitions,
+    write_batch,
+)
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -153,29 +163,60 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
     return lines.select(rec.alias("r")).select("r.*")
 
 
+DAY_PART = "day_part"
+
+
 def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKER) -> Handler:
-    """Fold each batch's daily name counts into ``<root>/counts`` (one full
-    version per batch) and rewrite the ranked table ``<root>/top``."""
+    """Fold each batch's daily name counts into ``<root>/counts`` and refresh
+    the ranked table ``<root>/top``, both partitioned by day.
+
+    Only the days a batch has lines for are read and rewritten.  Each day's
+    rows carry the id of the last batch applied to it, so a replayed batch
+    skips the days it already updated instead of counting them twice.
+    """
+    counts_path, top_path = f"{root}/counts", f"{root}/top"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         todo = _unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
         delta = count_items(mentions(parse_record_lines(todo), "strip", marker), ["day", "name"])
-        prev = latest_before(spark, f"{root}/counts", batch_id, COUNTS_DDL)
-        if prev is not None:
-            delta = prev.drop(BATCH_COL).unionByName(delta).groupBy("day", "name").agg(
-                F.sum("count").cast("bigint").alias("count")
-            )
-        write_batch(delta, f"{root}/counts", batch_id)
-        _register(todo, f"{root}/loaded", batch_id)
-        counts = spark.read.schema(COUNTS_DDL).parquet(f"{root}/counts/{BATCH_COL}={batch_id}")
-        ranked = top_with_ties(counts, ["day"], "count", k)
-        ranked.write.mode("overwrite").parquet(f"{root}/top")
-        todo.unpersist()
+        delta = delta.withColumn(DAY_PART, F.concat(F.lit("d"), F.col("day"))).persist()
+        try:
+            # One value per day present in the batch.
+            days = [r[0] for r in delta.select(DAY_PART).distinct().collect()]
+            if days and exists(spark, counts_path):
+                current = spark.read.schema(f"{COUNTS_DDL}, applied long, {DAY_PART} string").parquet(counts_path)
+                current = current.where(key_filter(DAY_PART, days))
+                done = [r[0] for r in current.where(F.col("applied") >= batch_id).select(DAY_PART).distinct().collect()]
+                days = [d for d in days if d not in done]
+                current = current.where(key_filter(DAY_PART, days)).drop("applied")
+                fresh = delta.where(key_filter(DAY_PART, days))
+                merged = current.unionByName(fresh).groupBy(DAY_PART, "day", "name").agg(
+                    F.sum("count").cast("bigint").alias("count")
+                )
+            else:
+                merged = delta
+            if days:
+                merged = merged.withColumn("applied", F.lit(batch_id).cast("long"))
+                replace_partitions(spark, merged, counts_path, f"{root}/staging/counts-{batch_id}", DAY_PART)
+                counts = spark.read.parquet(counts_path).where(key_filter(DAY_PART, days))
+                ranked = top_with_ties(counts.select(DAY_PART, "day", "name", "count"), ["day"], "count", k)
+                replace_partitions(spark, ranked, top_path, f"{root}/staging/top-{batch_id}", DAY_PART)
+            _register(todo, f"{root}/loaded", batch_id)
+        finally:
+            delta.unpersist()
+            todo.unpersist()
 
     return handle
 
 
+def current_top_names(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ranked table kept by ``top_names_handler``."""
+    if not exists(spark, f"{root}/top"):
+        return None
+    return spark.read.parquet(f"{root}/top").select("day", "name", "count", "rank")
+
+
 # -- counts with late lines dropped ---------------------------------------
 
 
@@ -258,23 +299,48 @@ def late_dropped_counts(spark: SparkSession, root: str) -> DataFrame | None:
 
 # -- continuous upsert -------------------------------------------------------
 
+BUCKET = "bucket"
+
+
+def id_bucket(buckets: int) -> "F.Column":
+    """Hash bucket of the record id; the table is partitioned by it."""
+    return F.pmod(F.xxhash64("GKGRECORDID"), F.lit(buckets)).cast("int")
 
-def upsert_handler(root: str, base: DataFrame) -> Handler:
-    """Apply each batch's accepted records to the record table by id; the
-    table keeps one full version per batch under ``<root>/table``, starting
-    from ``base``."""
+
+def upsert_handler(root: str, base: DataFrame, buckets: int = 256) -> Handler:
+    """Apply each batch's accepted records to the record table by id.
+
+    The table ``<root>/table`` starts as ``base`` and is partitioned by a
+    hash bucket of the id; a batch reads and rewrites only the buckets its
+    ids fall in.  Replacing rows by id is idempotent, so a replayed batch
+    (or one interrupted half-way) leaves the same table.
+    """
+    table = f"{root}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        prev = latest_before(spark, f"{root}/table", batch_id, RECORD_DDL)
-        current = base.select(*RECORD_COLUMNS) if prev is None else prev.select(*RECORD_COLUMNS)
-        write_batch(upsert_by_id(current, segment_updates(batch)), f"{root}/table", batch_id)
+        if not exists(spark, f"{table}/_SUCCESS"):
+            base.select(*RECORD_COLUMNS).withColumn(BUCKET, id_bucket(buckets)).write.mode("overwrite").partitionBy(
+                BUCKET
+            ).parquet(table)
+        updates = segment_updates(batch).withColumn(BUCKET, id_bucket(buckets)).persist()
+        try:
+            # At most ``buckets`` values.
+            touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            current = spark.read.schema(f"{RECORD_DDL}, {BUCKET} int").parquet(table).where(key_filter(BUCKET, touched))
+            merged = upsert_by_id(current, updates)
+            replace_partitions(spark, merged, table, f"{root}/staging/table-{batch_id}", BUCKET)
+        finally:
+            updates.unpersist()
 
     return handle
 
 
 def upserted_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
-    df = latest(spark, f"{root}/table", RECORD_DDL)
-    return base.select(*RECORD_COLUMNS) if df is None else df.select(*RECORD_COLUMNS)
+    """The record table kept by ``upsert_handler``."""
+    table = f"{root}/table"
+    if not exists(spark, f"{table}/_SUCCESS"):
+        return base.select(*RECORD_COLUMNS)
+    return spark.read.schema(f"{RECORD_DDL}, {BUCKET} int").parquet(table).select(*RECORD_COLUMNS)

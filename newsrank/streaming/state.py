@@ -76,3 +76,44 @@ def latest_before(spark: SparkSession, path: str, batch_id: int, schema: str | N
 def latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The partition of the latest batch."""
     return _read(spark, path, batch_ids(spark, path)[-1:], schema)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (a staging
+    copy); never called on input or caller-given paths."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def key_filter(col: str, values: list):
+    """``col`` is one of ``values``, NULL included when listed; prunes
+    partitions when ``col`` is a partition column."""
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging: str, partition_col: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for.
+
+    ``df`` usually reads the same partitions it replaces, so it is written
+    to ``staging`` first and copied over with dynamic partition overwrite;
+    the staging copy is then removed.
+    """
+    df.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    remove_own(spark, staging)

@@ -119,7 +119,7 @@ def test_dedupe(spark, scratch, per_trigger, split):
 @pytest.mark.parametrize("per_trigger,split", [(1, None), (100, None), (2, 4)])
 def test_top_names(spark, scratch, per_trigger, split):
     root = run_all(spark, scratch, sj.top_names_handler, per_trigger, split)
-    got = {(r["day"], r["name"]): (r["count"], r["rank"]) for r in spark.read.parquet(f"{root}/top").collect()}
+    got = {(r["day"], r["name"]): (r["count"], r["rank"]) for r in sj.current_top_names(spark, root).collect()}
     # The 24-field line still carries its names field under the CSV rules.
     assert got == {
         ("20240201", "Ada"): (2, 1),
@@ -139,3 +139,50 @@ def test_upsert(spark, scratch, per_trigger, split):
     got = sorted((r["GKGRECORDID"], r["AllNames"], r["DATE"]) for r in sj.upserted_table(spark, root, base).collect())
     # Within the last arrival the higher line number wins.
     assert got == [("20150218231545-1", "Edge,1", "20240201063000"), ("other", "Keep,1", "y"), ("other", "Keep,1", "y")]
+
+
+def _batches(spark):
+    rows = {}
+    for h, seg, lines in DELIVERIES:
+        rows.setdefault(h, []).extend((seg, hours(h), n, v) for n, v in lines)
+    ddl = "segment string, arrived_at timestamp_ntz, line_no bigint, value string"
+    hs = sorted(rows)
+    first = [r for h in hs[:3] for r in rows[h]]
+    second = [r for h in hs[3:] for r in rows[h]]
+    return spark.createDataFrame(first, ddl), spark.createDataFrame(second, ddl)
+
+
+@pytest.mark.parametrize(
+    "make,read",
+    [
+        (sj.ingest_handler, lambda s, r: sj.ingested_records(s, r)),
+        (sj.dedupe_handler, lambda s, r: sj.first_seen_records(s, r)),
+        (sj.top_names_handler, lambda s, r: sj.current_top_names(s, r)),
+        (sj.late_dropped_handler, lambda s, r: sj.late_dropped_counts(s, r)),
+    ],
+)
+def test_replayed_batch_changes_nothing(spark, scratch, make, read):
+    b0, b1 = _batches(spark)
+    once, twice = os.path.join(scratch, "once"), os.path.join(scratch, "twice")
+    h1, h2 = make(once), make(twice)
+    h1(b0, 0)
+    h1(b1, 1)
+    h2(b0, 0)
+    h2(b0, 0)
+    h2(b1, 1)
+    h2(b1, 1)
+    a, b = read(spark, once), read(spark, twice)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_replayed_upsert_changes_nothing(spark, scratch):
+    base = records_df(spark, [record("20150218231545-1", "x", "Old,1"), record("other", "y", "Keep,1")])
+    b0, b1 = _batches(spark)
+    once, twice = os.path.join(scratch, "once"), os.path.join(scratch, "twice")
+    h1, h2 = sj.upsert_handler(once, base, buckets=4), sj.upsert_handler(twice, base, buckets=4)
+    h1(b0, 0)
+    h1(b1, 1)
+    for b, i in [(b0, 0), (b0, 0), (b1, 1), (b1, 1)]:
+        h2(b, i)
+    a, b = sj.upserted_table(spark, once, base), sj.upserted_table(spark, twice, base)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
