@@ -66,10 +66,15 @@ def start(
     checkpoint: str,
     processing_time: str | None = None,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``handler`` on ``stream``.  Without ``processing_time`` the query
     processes what is available now and stops."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+    )
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -128,29 +133,48 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame | None:
 # -- first arrival of every record id ---------------------------------------
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: per record id, its first occurrence among the
+    accepted lines of every delivery, in the order ``arrived_at, segment,
+    line_no``.
+
+    Spark's state store keeps one row per id across batches and restarts
+    (in the query's checkpoint); in update mode each batch emits the ids it
+    saw.  The minimum is exact inside a batch, and a later batch cannot
+    bring an earlier arrival, so an id's emitted row never changes.
+    """
+    keep = ("segment", "arrived_at", "line_no")
+    accepted = accepted_records(split_lines(stream, keep=keep), keep=keep)
+    firsts = accepted.groupBy("GKGRECORDID").agg(F.min(F.struct("arrived_at", "segment", "line_no")).alias("f"))
+    return firsts.select("GKGRECORDID", "f.segment", "f.line_no", "f.arrived_at")
+
+
 def dedupe_handler(root: str) -> Handler:
-    """Keep the first occurrence of every record id, in the order
-    ``arrived_at, segment, line_no``; ids seen in earlier batches are the
-    state, read from the output itself."""
+    """Sink of ``first_arrivals``: each batch's rows go to its own partition
+    of ``<root>/first_seen``."""
     out = f"{root}/first_seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keep = ("segment", "arrived_at", "line_no")
-        accepted = accepted_records(split_lines(batch, keep=keep), keep=keep)
-        first = accepted.groupBy("GKGRECORDID").agg(
-            F.min(F.struct("arrived_at", "segment", "line_no")).alias("f")
-        ).select("GKGRECORDID", "f.segment", "f.line_no", "f.arrived_at")
-        seen = read_before(batch.sparkSession, out, batch_id, "GKGRECORDID string")
-        if seen is not None:
-            first = null_safe_join(first, seen.select("GKGRECORDID"), ["GKGRECORDID"], "left_anti")
-        write_batch(first, out, batch_id)
+        write_batch(batch, out, batch_id)
 
     return handle
 
 
+def start_dedupe(
+    stream: DataFrame, root: str, checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Run ``first_arrivals`` on a delivery stream into ``<root>/first_seen``."""
+    return start(first_arrivals(stream), dedupe_handler(root), checkpoint, processing_time, output_mode="update")
+
+
 def first_seen_records(spark: SparkSession, root: str) -> DataFrame | None:
-    df = read_all(spark, f"{root}/first_seen")
-    return None if df is None else df.select("GKGRECORDID", "segment", "line_no", "arrived_at")
+    """One row per record id; an id emitted by several batches carries the
+    same row each time."""
+    df = read_all(spark, f"{root}/first_seen", "GKGRECORDID string, segment string, line_no bigint, arrived_at timestamp_ntz")
+    if df is None:
+        return None
+    best = df.groupBy("GKGRECORDID").agg(F.min(F.struct("arrived_at", "segment", "line_no")).alias("f"))
+    return best.select("GKGRECORDID", "f.segment", "f.line_no", "f.arrived_at")
 
 
 # -- daily top names kept current -----------------------------------------

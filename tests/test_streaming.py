@@ -109,9 +109,20 @@ def test_late_line_behind_watermark_is_dropped(spark, scratch):
     assert got == {("2024-02-03", "Now"): 1, ("2024-02-02", "Edge"): 1}
 
 
+def run_dedupe(spark, root, per_trigger, split):
+    landing, ck = os.path.join(root, "landing"), os.path.join(root, "ck")
+    parts = [DELIVERIES] if split is None else [DELIVERIES[:split], DELIVERIES[split:]]
+    first_index = 0
+    for part in parts:
+        stage(landing, part, first_index)
+        first_index += len({d[0] for d in part})
+        sj.start_dedupe(sj.delivery_stream(spark, landing, per_trigger), root, ck).awaitTermination()
+    return root
+
+
 @pytest.mark.parametrize("per_trigger,split", [(1, None), (100, None), (1, 3)])
 def test_dedupe(spark, scratch, per_trigger, split):
-    root = run_all(spark, scratch, sj.dedupe_handler, per_trigger, split)
+    root = run_dedupe(spark, scratch, per_trigger, split)
     got = {r["GKGRECORDID"]: (r["segment"], r["line_no"], r["arrived_at"]) for r in sj.first_seen_records(spark, root).collect()}
     assert got == {"20150218231545-1": ("20240201000000.000.gkg.csv", 1, hours(1))}
 
@@ -156,7 +167,6 @@ def _batches(spark):
     "make,read",
     [
         (sj.ingest_handler, lambda s, r: sj.ingested_records(s, r)),
-        (sj.dedupe_handler, lambda s, r: sj.first_seen_records(s, r)),
         (sj.top_names_handler, lambda s, r: sj.current_top_names(s, r)),
         (sj.late_dropped_handler, lambda s, r: sj.late_dropped_counts(s, r)),
     ],
