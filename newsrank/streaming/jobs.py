@@ -211,21 +211,20 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
             if days and exists(spark, counts_path):
                 current = spark.read.schema(f"{COUNTS_DDL}, applied long, {DAY_PART} string").parquet(counts_path)
                 current = current.where(key_filter(DAY_PART, days))
-                done = [r[0] for r in current.where(F.col("applied") >= batch_id).select(DAY_PART).distinct().collect()]
-                days = [d for d in days if d not in done]
-                current = current.where(key_filter(DAY_PART, days)).drop("applied")
-                fresh = delta.where(key_filter(DAY_PART, days))
-                merged = current.unionByName(fresh).groupBy(DAY_PART, "day", "name").agg(
+                last = current.groupBy(DAY_PART).agg(F.max("applied").alias("_last"))
+                fresh = null_safe_join(delta, last, [DAY_PART], "left").where(
+                    F.col("_last").isNull() | (F.col("_last") < batch_id)
+                ).drop("_last")
+                merged = current.drop("applied").unionByName(fresh).groupBy(DAY_PART, "day", "name").agg(
                     F.sum("count").cast("bigint").alias("count")
                 )
             else:
                 merged = delta
             if days:
-                merged = merged.withColumn("applied", F.lit(batch_id).cast("long"))
-                replace_partitions(spark, merged, counts_path, f"{root}/staging/counts-{batch_id}", DAY_PART)
+                replace_partitions(merged.withColumn("applied", F.lit(batch_id).cast("long")), counts_path, DAY_PART)
                 counts = spark.read.parquet(counts_path).where(key_filter(DAY_PART, days))
                 ranked = top_with_ties(counts.select(DAY_PART, "day", "name", "count"), ["day"], "count", k)
-                replace_partitions(spark, ranked, top_path, f"{root}/staging/top-{batch_id}", DAY_PART)
+                replace_partitions(ranked, top_path, DAY_PART)
             _register(todo, f"{root}/loaded", batch_id)
         finally:
             delta.unpersist()
@@ -355,7 +354,7 @@ def upsert_handler(root: str, base: DataFrame, buckets: int = 256) -> Handler:
                 return
             current = spark.read.schema(f"{RECORD_DDL}, {BUCKET} int").parquet(table).where(key_filter(BUCKET, touched))
             merged = upsert_by_id(current, updates)
-            replace_partitions(spark, merged, table, f"{root}/staging/table-{batch_id}", BUCKET)
+            replace_partitions(merged, table, BUCKET)
         finally:
             updates.unpersist()
 

@@ -83,14 +83,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job wrote earlier in the same run (a staging
-    copy); never called on input or caller-given paths."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def key_filter(col: str, values: list):
     """``col`` is one of ``values``, NULL included when listed; prunes
     partitions when ``col`` is a partition column."""
@@ -101,19 +93,16 @@ def key_filter(col: str, values: list):
     return cond
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging: str, partition_col: str) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for.
 
-    ``df`` usually reads the same partitions it replaces, so it is written
-    to ``staging`` first and copied over with dynamic partition overwrite;
-    the staging copy is then removed.
+    ``df`` may read the very partitions it replaces: with dynamic partition
+    overwrite the tasks write to a staging folder and the partitions are
+    swapped at job commit, so a failed job leaves the table as it was.
     """
-    df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
     (
-        staged.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    remove_own(spark, staging)
