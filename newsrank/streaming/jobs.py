@@ -221,10 +221,13 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
             else:
                 merged = delta
             if days:
-                replace_partitions(merged.withColumn("applied", F.lit(batch_id).cast("long")), counts_path, DAY_PART)
+                # One writer per day: a day's counts are bounded by its
+                # distinct names, and each partition gets one file.
+                stamped = merged.withColumn("applied", F.lit(batch_id).cast("long")).repartition(DAY_PART)
+                replace_partitions(stamped, counts_path, DAY_PART)
                 counts = spark.read.parquet(counts_path).where(key_filter(DAY_PART, days))
                 ranked = top_with_ties(counts.select(DAY_PART, "day", "name", "count"), ["day"], "count", k)
-                replace_partitions(ranked, top_path, DAY_PART)
+                replace_partitions(ranked.repartition(DAY_PART), top_path, DAY_PART)
             _register(todo, f"{root}/loaded", batch_id)
         finally:
             delta.unpersist()
