@@ -1,4 +1,7 @@
-"""Small hand-built inputs for the tests."""
+"""Small hand-built inputs for the tests.
+
+Every record id, date, name and line built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

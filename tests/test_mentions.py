@@ -5,6 +5,7 @@ import pytest
 from newsrank.operators.mentions import MODES, mentions, mode_names
 from tests.records import record, records_df
 
+# Made-up names lists with the names each mode extracts:
 # (AllNames, strip, head, tokens, strict)
 CASES = [
     ("Ada,10;Bo,20", ["Ada", "Bo"], ["Ada", "Bo"], ["Ada", "Bo"], ["Ada", "Bo"]),

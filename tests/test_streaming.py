@@ -20,7 +20,7 @@ def hours(h):
     return T + datetime.timedelta(hours=h)
 
 
-# (arrival hour, segment, [(line_no, value)])
+# Made-up deliveries: (arrival hour, segment, [(line_no, value)])
 DELIVERIES = [
     (1, "20240201000000.000.gkg.csv", [(1, line("20240201000000", "Ada,1;Bo,2")), (2, line("20240201000000", "Ada,5")), (3, "")]),
     (2, "20240201010000.000.gkg.csv", [(1, line("20240201010000", "Cy,1", width=24))]),
