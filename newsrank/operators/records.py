@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.functions.text import strip_trailing_cr
@@ -50,11 +50,15 @@ def rejected_lines(split: DataFrame, keep: Sequence[str] = ("segment", "line_no"
 
 def first_deliveries(segments: DataFrame) -> DataFrame:
     """Lines of each segment's earliest delivery; later identical deliveries
-    are dropped.  The window is per segment, so a task holds at most the
-    deliveries of one file."""
-    w = Window.partitionBy("segment")
-    first = segments.withColumn("_first", F.min("arrived_at").over(w))
-    return first.where(F.col("arrived_at") == F.col("_first")).drop("_first")
+    are dropped.
+
+    The first arrival per segment is a small aggregate (one row per segment
+    file) joined back with a semi-join, which Spark broadcasts while it is
+    small.  The lines then keep the order they were read in, which is
+    clustered by time, so a day-partitioned write gets few files per task.
+    """
+    firsts = segments.groupBy("segment").agg(F.min("arrived_at").alias("arrived_at"))
+    return segments.join(firsts, ["segment", "arrived_at"], "left_semi")
 
 
 def latest_per_id(records: DataFrame, order: Sequence[str], id_col: str = "GKGRECORDID") -> DataFrame:
