@@ -109,6 +109,6 @@ def sorted_pairs(name: str, count: str, names_alias: str = "name", count_alias:
     descending, then name ascending."""
     keyed = F.collect_list(F.struct((-F.col(count)).alias("k"), F.col(name).alias("n"), F.col(count).alias("c")))
     return F.transform(
-        F.array_sort(keyed),
+        F.sort_array(keyed),
         lambda s: F.struct(s["n"].alias(names_alias), s["c"].alias(count_alias)),
     )

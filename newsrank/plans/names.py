@@ -60,7 +60,7 @@ def top_lists(ranked: DataFrame, group: str = "day", out: str = "top_names") ->
 
     Collects only rows that survived the top-k cut, so each list is short.
     """
-    keyed = F.array_sort(F.collect_list(F.struct(F.col("rank").alias("r"), F.col("name").alias("n"), F.col("count").alias("c"))))
+    keyed = F.sort_array(F.collect_list(F.struct(F.col("rank").alias("r"), F.col("name").alias("n"), F.col("count").alias("c"))))
     return ranked.groupBy(group).agg(
         F.transform(keyed, lambda s: F.struct(s["n"].alias("name"), s["c"].alias("count"))).alias(out)
     )
@@ -353,7 +353,7 @@ def name_case_variants(records: DataFrame) -> DataFrame:
     return (
         forms.groupBy("normal_form")
         .agg(
-            F.array_sort(F.collect_list("name")).alias("variants"),
+            F.sort_array(F.collect_list("name")).alias("variants"),
             F.sum("mentions").cast("bigint").alias("mentions"),
         )
         .where(F.size("variants") >= 2)

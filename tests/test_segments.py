@@ -142,3 +142,12 @@ def test_load_skips_loaded_and_redelivered_segments(spark, scratch):
     assert spark.read.parquet(paths[0]).count() == 2
     q = {(r["line_no"], r["n_fields"], r["reason"]) for r in spark.read.parquet(paths[1]).collect()}
     assert q == {(3, 1, "blank"), (1, 24, "field_count")}
+
+
+def test_timestamp_scan_nulls_malformed_stamps(spark, scratch):
+    from newsrank.sources.files import scan_tsv_timestamp
+
+    dates = ["2024020510150012", "20240230101500", "20240205101500", "2024-02-05 10:15:00", "2024", ""]
+    write_lines(scratch, "x.gkg.csv", [line(date=d) for d in dates])
+    got = [r["DATE"] for r in scan_tsv_timestamp(spark, scratch, files="*.gkg.csv").select("DATE").collect()]
+    assert got == [None, None, datetime.datetime(2024, 2, 5, 10, 15), None, None, None]
