@@ -16,6 +16,7 @@ from newsrank.operators.graph import connected_components, pagerank
 from newsrank.operators.mentions import distinct_row_names, mentions
 from newsrank.operators.ranking import count_items, null_safe_join, top_exact, top_with_ties
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER
+from newsrank.session import materialized
 
 
 def row_names(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
@@ -68,7 +69,7 @@ def co_mentions_daily(
         return top_with_ties(counts, ["day"], "count", k)
     rows = row_names(records, marker).where(F.size("names") >= 2).withColumn("rid", F.monotonically_increasing_id())
     flat = rows.select("rid", "day", F.explode("names").alias("name"))
-    freq = flat.groupBy("day", "name").agg(F.count(F.lit(1)).alias("rows"))
+    freq = materialized(flat.groupBy("day", "name").agg(F.count(F.lit(1)).alias("rows")))
     probe_names = top_exact(freq, ["day"], ["name"], "rows", probe).select("day", "name")
     probe_flat = null_safe_join(flat, probe_names, ["day", "name"], "left_semi")
     probe_counts = count_items(pairs_from_rows(_regroup(probe_flat)), ["day", "name_a", "name_b"])

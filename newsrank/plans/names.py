@@ -24,6 +24,7 @@ from newsrank.operators.ranking import (
     top_with_ties,
 )
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER
+from newsrank.session import materialized
 
 EXACT_MODES = {"tokens", "strict"}
 
@@ -68,7 +69,7 @@ def top_lists(ranked: DataFrame, group: str = "day", out: str = "top_names") ->
 
 def daily_name_ranks(records: DataFrame) -> DataFrame:
     """Every name of every day with its rank by count (ties share a rank)."""
-    return rank_all(daily_counts(records), ["day"]).select("day", "name", "count", "rank")
+    return rank_all(materialized(daily_counts(records)), ["day"]).select("day", "name", "count", "rank")
 
 
 def daily_counts_global_order(records: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def name_share_of_day(records: DataFrame) -> DataFrame:
     Day totals are a small aggregate joined back on the day (NULL-safe), so
     no task holds all names of a day.
     """
-    counts = daily_counts(records)
+    counts = materialized(daily_counts(records))
     totals = counts.groupBy("day").agg(F.sum("count").alias("_total"))
     joined = null_safe_join(counts, totals, ["day"])
     return joined.select("day", "name", "count", (F.col("count") / F.col("_total")).alias("share"))
@@ -391,7 +392,7 @@ def source_name_concentration(records: DataFrame, k: int = DEFAULT_K) -> DataFra
     """Per source, the share of its mentions that go to its ``k`` most
     mentioned names (count descending, then name): a monitor for sources
     that push a few names.  A NULL source is a group of its own."""
-    counts = count_items(mentions(records, keep=["SourceCommonName"]), ["SourceCommonName", "name"])
+    counts = materialized(count_items(mentions(records, keep=["SourceCommonName"]), ["SourceCommonName", "name"]))
     top = top_exact(counts, ["SourceCommonName"], ["name"], "count", k)
     top_sum = top.groupBy("SourceCommonName").agg(F.sum("count").cast("bigint").alias("top_mentions"))
     totals = counts.groupBy("SourceCommonName").agg(F.sum("count").cast("bigint").alias("mentions"))

@@ -15,6 +15,7 @@ from newsrank.functions.dates import valid_day_date
 from newsrank.plans.names import daily_counts, top_names
 from newsrank.operators.ranking import top_with_ties
 from newsrank.schema import DEFAULT_K
+from newsrank.session import materialized
 
 
 def dated_counts(records: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def top_names_rolling_7day(records: DataFrame, k: int = DEFAULT_K, days: int = 7
     Each daily count is spread to the days it contributes to, kept only for
     target days that have mentions, and summed per target day and name.
     """
-    counts = dated_counts(records)
+    counts = materialized(dated_counts(records))
     active = counts.select("dn").distinct()
     spread = counts.select(
         "name", "count", F.explode(F.sequence(F.col("dn"), F.col("dn") + (days - 1))).alias("target")
@@ -99,9 +100,10 @@ def dated_top_list(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def top10_entries_exits(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Names entering or leaving the daily top list from one day to the next.
 
-    Only days whose previous calendar day also has a list are compared.
+    Only days whose previous calendar day also has a list are compared.  The
+    top lists are computed once (a few rows per day) and compared from there.
     """
-    cur = dated_top_list(records, k).withColumn("in_cur", F.lit(True))
+    cur = materialized(dated_top_list(records, k)).withColumn("in_cur", F.lit(True))
     prev = cur.select((F.col("dn") + 1).alias("dn"), "name", F.lit(True).alias("in_prev"))
     days = cur.select("dn").distinct()
     comparable = days.join(days.select((F.col("dn") + 1).alias("dn")), "dn", "inner")

@@ -8,7 +8,7 @@ a shared file system the operator configures.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -43,3 +43,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables."""
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the checkpoint folder.
+
+    Used for aggregated intermediates (daily counts, top lists, name
+    frequencies) that feed several branches of a job: Spark would otherwise
+    recompute them, scanning the input once per branch.  The checkpoint is
+    reliable storage, so a lost executor does not force a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
