@@ -203,34 +203,15 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         todo = _unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
-        delta = count_items(mentions(parse_record_lines(todo), "strip", marker), ["day", "name"])
-        delta = delta.withColumn(DAY_PART, F.concat(F.lit("d"), F.col("day"))).persist()
         try:
-            # One value per day present in the batch.
-            days = [r[0] for r in delta.select(DAY_PART).distinct().collect()]
-            if days and exists(spark, counts_path):
-                current = spark.read.schema(f"{COUNTS_DDL}, applied long, {DAY_PART} string").parquet(counts_path)
-                current = current.where(key_filter(DAY_PART, days))
-                last = current.groupBy(DAY_PART).agg(F.max("applied").alias("_last"))
-                fresh = null_safe_join(delta, last, [DAY_PART], "left").where(
-                    F.col("_last").isNull() | (F.col("_last") < batch_id)
-                ).drop("_last")
-                merged = current.drop("applied").unionByName(fresh).groupBy(DAY_PART, "day", "name").agg(
-                    F.sum("count").cast("bigint").alias("count")
-                )
-            else:
-                merged = delta
+            delta = count_items(mentions(parse_record_lines(todo), "strip", marker), ["day", "name"])
+            days = _fold_counts(spark, delta, counts_path, batch_id)
             if days:
-                # One writer per day: a day's counts are bounded by its
-                # distinct names, and each partition gets one file.
-                stamped = merged.withColumn("applied", F.lit(batch_id).cast("long")).repartition(DAY_PART)
-                replace_partitions(stamped, counts_path, DAY_PART)
                 counts = spark.read.parquet(counts_path).where(key_filter(DAY_PART, days))
                 ranked = top_with_ties(counts.select(DAY_PART, "day", "name", "count"), ["day"], "count", k)
                 replace_partitions(ranked.repartition(DAY_PART), top_path, DAY_PART)
             _register(todo, f"{root}/loaded", batch_id)
         finally:
-            delta.unpersist()
             todo.unpersist()
 
     return handle
@@ -246,15 +227,50 @@ def current_top_names(spark: SparkSession, root: str) -> DataFrame | None:
 # -- counts with late lines dropped ---------------------------------------
 
 
+def _fold_counts(spark: SparkSession, delta: DataFrame, counts_path: str, batch_id: int) -> list:
+    """Add a batch's ``day, name, count`` rows to the day-partitioned counts
+    table at ``counts_path``, rewriting only the days the batch touches.
+
+    Each day's rows record the last batch applied to them; a replayed batch
+    skips the days it already updated.  Returns the touched day keys.
+    """
+    delta = delta.withColumn(DAY_PART, F.concat(F.lit("d"), F.col("day"))).persist()
+    try:
+        # One value per day present in the batch.
+        days = [r[0] for r in delta.select(DAY_PART).distinct().collect()]
+        if not days:
+            return days
+        merged = delta
+        if exists(spark, counts_path):
+            current = spark.read.schema(f"{COUNTS_DDL}, applied long, {DAY_PART} string").parquet(counts_path)
+            current = current.where(key_filter(DAY_PART, days))
+            last = current.groupBy(DAY_PART).agg(F.max("applied").alias("_last"))
+            fresh = null_safe_join(delta, last, [DAY_PART], "left").where(
+                F.col("_last").isNull() | (F.col("_last") < batch_id)
+            ).drop("_last")
+            merged = current.drop("applied").unionByName(fresh).groupBy(DAY_PART, "day", "name").agg(
+                F.sum("count").cast("bigint").alias("count")
+            )
+        # One writer per day: a day's counts are bounded by its distinct names.
+        stamped = merged.withColumn("applied", F.lit(batch_id).cast("long")).repartition(DAY_PART)
+        replace_partitions(stamped, counts_path, DAY_PART)
+        return days
+    finally:
+        delta.unpersist()
+
+
 def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT_MARKER) -> Handler:
     """Daily strict-mode counts by event time (``DATE``), dropping a line
     whose event time is earlier than its step's watermark: the latest event
     time of all earlier steps minus ``delay_hours``.  A step is a set of
     deliveries with the same ``arrived_at``.
 
-    Days that end at or before the watermark can no longer change; their
-    counts move from the open state ``<root>/open`` to the final table
-    ``<root>/closed``, so the state only holds days not yet behind it.
+    Counts live in ``<root>/counts``, partitioned by day, and a batch
+    rewrites only the days it has lines for.  Once a day ends at or before
+    the watermark every later line of it is dropped, so its partition is
+    final and no batch reads it again: the changing state is only the days
+    not yet behind the watermark.  The latest event time seen is kept per
+    batch in ``<root>/high``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -278,26 +294,10 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
                 F.col("wm").isNull() | (F.col("event_time") >= F.col("wm"))
             )
             m = mentions(kept, "strict", marker, day=day_format("event_time"))
-            counts = count_items(m, ["day", "name"])
+            _fold_counts(spark, count_items(m, ["day", "name"]), f"{root}/counts", batch_id)
             high_row = steps.agg(F.max("step_max").alias("h")).first()["h"]
             high = max([h for h in (prev_high, high_row) if h is not None], default=None)
-            opened = latest_before(spark, f"{root}/open", batch_id, COUNTS_DDL)
-            if opened is not None:
-                counts = opened.drop(BATCH_COL).unionByName(counts).groupBy("day", "name").agg(
-                    F.sum("count").cast("bigint").alias("count")
-                )
-            if high is not None:
-                next_wm = _ntz(high) - F.expr(f"INTERVAL {delay_hours} HOURS")
-                day_end = F.to_timestamp_ntz(F.date_add(F.to_date("day"), 1))
-                closed = day_end <= next_wm
-            else:
-                closed = F.lit(False)
-            counts = counts.withColumn("_closed", closed).persist()
-            write_batch(counts.where(~F.col("_closed")).drop("_closed"), f"{root}/open", batch_id)
-            write_batch(counts.where(F.col("_closed")).drop("_closed"), f"{root}/closed", batch_id)
-            counts.unpersist()
-            highs = spark.createDataFrame([(high,)], "high timestamp_ntz")
-            write_batch(highs, f"{root}/high", batch_id)
+            write_batch(spark.createDataFrame([(high,)], "high timestamp_ntz"), f"{root}/high", batch_id)
             _register(todo, f"{root}/loaded", batch_id)
         finally:
             steps.unpersist()
@@ -307,20 +307,10 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
 
 
 def late_dropped_counts(spark: SparkSession, root: str) -> DataFrame | None:
-    """Final counts: closed days plus the latest open state."""
-    closed = read_all(spark, f"{root}/closed", COUNTS_DDL)
-    opened = latest(spark, f"{root}/open", COUNTS_DDL)
-    parts = []
-    if closed is not None:
-        parts.append(closed.drop(BATCH_COL))
-    if opened is not None:
-        parts.append(opened.drop(BATCH_COL))
-    if not parts:
+    """The daily counts kept by ``late_dropped_handler``."""
+    if not exists(spark, f"{root}/counts"):
         return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.parquet(f"{root}/counts").select("day", "name", "count")
 
 
 # -- continuous upsert -------------------------------------------------------
