@@ -366,13 +366,19 @@ def segment_load_audit(spark: SparkSession, tables_dir: str, out: str | None = N
     return spark.read.parquet(path)
 
 
-def upsert_segments_into_gkg(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Merge segment records into the record table by id and write the
-    merged table as the new version; return it."""
-    path = _out(spark, out, "gkg_merged")
-    merged = segments.upsert_segments_into_records(read_records(spark, tables_dir), read_segments(spark, tables_dir))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def upsert_segments_into_gkg(
+    spark: SparkSession, tables_dir: str, table: str | None = None, buckets: int = 256
+) -> DataFrame:
+    """Merge the segment records into the record table at ``table`` in place:
+    the rows of every id they carry are replaced, new ids inserted, and only
+    the id buckets they touch are rewritten.  Without ``table`` a bucketed
+    copy of the record table is written first.  Returns the merged table."""
+    if table is None:
+        table = _out(spark, None, "gkg_bucketed")
+        segments.write_bucketed(read_records(spark, tables_dir), table, buckets)
+    updates = segments.segment_updates(read_segments(spark, tables_dir))
+    segments.upsert_in_place(spark, table, updates, buckets)
+    return segments.read_bucketed(spark, table).select(*RECORD_COLUMNS)
 
 
 def export_segments_tsv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

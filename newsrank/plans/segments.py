@@ -21,7 +21,7 @@ from newsrank.operators.records import (
     split_lines,
     upsert_by_id,
 )
-from newsrank.schema import RECORD_COLUMNS
+from newsrank.schema import RECORD_COLUMNS, RECORD_DDL
 from newsrank.sources.sinks import overwrite_partitions, write_table
 
 KEY = ("segment", "line_no")
@@ -118,6 +118,48 @@ def upsert_segments_into_records(records: DataFrame, segments: DataFrame) -> Dat
     return upsert_by_id(records.select(*RECORD_COLUMNS), segment_updates(segments))
 
 
+BUCKET = "bucket"
+
+
+def id_bucket(buckets: int):
+    """Hash bucket of the record id, the partition key of an upsertable
+    record table."""
+    return F.pmod(F.xxhash64("GKGRECORDID"), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(records: DataFrame, table_path: str, buckets: int) -> None:
+    """Write records as a table partitioned by the hash bucket of the id."""
+    rows = records.select(*RECORD_COLUMNS).withColumn(BUCKET, id_bucket(buckets))
+    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+
+
+def read_bucketed(spark: SparkSession, table_path: str) -> DataFrame:
+    """A bucketed record table with its bucket column."""
+    return spark.read.schema(f"{RECORD_DDL}, {BUCKET} int").parquet(table_path)
+
+
+def upsert_in_place(spark: SparkSession, table_path: str, updates: DataFrame, buckets: int) -> None:
+    """Replace, in the bucketed table at ``table_path``, the rows of every id
+    in ``updates`` (one record per id) and insert new ids.
+
+    Only the buckets the updates fall in are read and rewritten, with
+    dynamic partition overwrite; replacing rows by id is idempotent, so a
+    rerun, or a rerun after a failure half-way, leaves the same table.
+    """
+    keyed = updates.select(*RECORD_COLUMNS).withColumn(BUCKET, id_bucket(buckets)).persist()
+    try:
+        # At most ``buckets`` values.
+        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        present = [t for t in touched if t is not None]
+        current = read_bucketed(spark, table_path).where(F.col(BUCKET).isin(present))
+        merged = upsert_by_id(current, keyed)
+        overwrite_partitions(merged, table_path, [BUCKET])
+    finally:
+        keyed.unpersist()
+
+
 def export_lines(records: DataFrame) -> DataFrame:
     """Records as tab-separated segment lines: ``segment, value``.
 

@@ -26,9 +26,14 @@ from newsrank.operators.records import (
     first_deliveries,
     rejected_lines,
     split_lines,
-    upsert_by_id,
 )
-from newsrank.plans.segments import new_segments, segment_updates
+from newsrank.plans.segments import (
+    new_segments,
+    read_bucketed,
+    segment_updates,
+    upsert_in_place,
+    write_bucketed,
+)
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS, RECORD_DDL, SEGMENT_SCHEMA
 from newsrank.streaming.state import (
     BATCH_COL,
@@ -315,14 +320,6 @@ def late_dropped_counts(spark: SparkSession, root: str) -> DataFrame | None:
 
 # -- continuous upsert -------------------------------------------------------
 
-BUCKET = "bucket"
-
-
-def id_bucket(buckets: int) -> "F.Column":
-    """Hash bucket of the record id; the table is partitioned by it."""
-    return F.pmod(F.xxhash64("GKGRECORDID"), F.lit(buckets)).cast("int")
-
-
 def upsert_handler(root: str, base: DataFrame, buckets: int = 256) -> Handler:
     """Apply each batch's accepted records to the record table by id.
 
@@ -336,20 +333,8 @@ def upsert_handler(root: str, base: DataFrame, buckets: int = 256) -> Handler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not exists(spark, f"{table}/_SUCCESS"):
-            base.select(*RECORD_COLUMNS).withColumn(BUCKET, id_bucket(buckets)).write.mode("overwrite").partitionBy(
-                BUCKET
-            ).parquet(table)
-        updates = segment_updates(batch).withColumn(BUCKET, id_bucket(buckets)).persist()
-        try:
-            # At most ``buckets`` values.
-            touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            current = spark.read.schema(f"{RECORD_DDL}, {BUCKET} int").parquet(table).where(key_filter(BUCKET, touched))
-            merged = upsert_by_id(current, updates)
-            replace_partitions(merged, table, BUCKET)
-        finally:
-            updates.unpersist()
+            write_bucketed(base, table, buckets)
+        upsert_in_place(spark, table, segment_updates(batch), buckets)
 
     return handle
 
@@ -359,4 +344,4 @@ def upserted_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame
     table = f"{root}/table"
     if not exists(spark, f"{table}/_SUCCESS"):
         return base.select(*RECORD_COLUMNS)
-    return spark.read.schema(f"{RECORD_DDL}, {BUCKET} int").parquet(table).select(*RECORD_COLUMNS)
+    return read_bucketed(spark, table).select(*RECORD_COLUMNS)

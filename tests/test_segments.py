@@ -1,6 +1,7 @@
 import datetime
 import glob
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -151,3 +152,28 @@ def test_timestamp_scan_nulls_malformed_stamps(spark, scratch):
     write_lines(scratch, "x.gkg.csv", [line(date=d) for d in dates])
     got = [r["DATE"] for r in scan_tsv_timestamp(spark, scratch, files="*.gkg.csv").select("DATE").collect()]
     assert got == [None, None, datetime.datetime(2024, 2, 5, 10, 15), None, None, None]
+
+
+def test_upsert_in_place_touches_only_its_buckets(spark, scratch, sf01):
+    from newsrank import jobs
+
+    table = os.path.join(scratch, "gkg")
+    segments.write_bucketed(read_records(spark, sf01), table, 64)
+    segs = spark.read.parquet(os.path.join(sf01, "gkg_segments.parquet"))
+    updates = segments.segment_updates(segs)
+    ids = {r[0] for r in updates.select("GKGRECORDID").collect()}
+    touched = {
+        r[0] for r in updates.select(segments.id_bucket(64).alias("b")).distinct().collect()
+    }
+    before = _mtimes(table)
+    once = Counter(tuple(r) for r in jobs.upsert_segments_into_gkg(spark, sf01, table=table, buckets=64).collect())
+    after = _mtimes(table)
+    for path, t in before.items():
+        bucket = int(path.split("bucket=")[1].split(os.sep)[0])
+        if bucket not in touched:
+            assert after.get(path) == t
+    again = Counter(tuple(r) for r in jobs.upsert_segments_into_gkg(spark, sf01, table=table, buckets=64).collect())
+    assert once == again
+    expect = Counter(tuple(r) for r in segments.upsert_segments_into_records(read_records(spark, sf01), segs).collect())
+    assert once == expect
+    assert ids <= {r[0] for r in once}
