@@ -46,13 +46,15 @@ def connected_components(
         nb = nb.withColumnRenamed("v", "name")
         return cur.join(nb, "name").select("name", F.least("label", "nb").alias("label"))
 
+    # Labels only decrease, so labels equal ``steps_per_check`` steps apart
+    # are a fixed point; one checkpoint per round is enough.
     done = 0
     while done < max_iter:
         prev = labels
-        for _ in range(steps_per_check - 1):
-            prev = step(prev)
-        prev = prev.checkpoint(eager=True)
-        labels = step(prev).checkpoint(eager=True)
+        nxt = prev
+        for _ in range(steps_per_check):
+            nxt = step(nxt)
+        labels = nxt.checkpoint(eager=True)
         done += steps_per_check
         changed = labels.join(prev.withColumnRenamed("label", "old"), "name").where(
             F.col("label") != F.col("old")
@@ -77,10 +79,12 @@ def pagerank(
     """Weighted PageRank of an undirected graph: ``name, score``.
 
     ``score(v) = (1 - d)/V + d * sum_u score(u) * w(u, v) / W(u)`` where
-    ``W(u)`` is the total weight of ``u``'s edges.  Iterates until the L1
-    change of one step guarantees a relative error below ``rel_tol`` for every
-    score (the iteration is a contraction with factor ``d``), or below the
-    absolute ``tol`` when given.
+    ``W(u)`` is the total weight of ``u``'s edges.  Runs rounds of
+    ``steps_per_check`` steps, checkpointing once per round, until the L1
+    change over a round guarantees a relative error below ``rel_tol`` for
+    every score, or an absolute error below ``tol`` when given.  With
+    contraction factor ``d`` and ``m`` steps per round, the error after a
+    round is at most ``d^m / (1 - d^m)`` times that change.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     adj = both_directions(edges, src, dst, weight)
@@ -91,10 +95,10 @@ def pagerank(
     if n == 0:
         return vertices.select("name", F.lit(0.0).alias("score"))
     base = (1.0 - damping) / n
-    # Error after a step is at most d/(1-d) times that step's L1 change; the
-    # smallest score is at least (1-d)/n.
-    stop = tol if tol is not None else rel_tol * base * (1.0 - damping) / damping
-    scores = vertices.select("name", F.lit(1.0 / n).alias("score"))
+    # The smallest score is at least (1-d)/n.
+    factor = damping**steps_per_check / (1.0 - damping**steps_per_check)
+    stop = (tol if tol is not None else rel_tol * base) / factor
+    scores = vertices.select("name", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
 
     def step(cur: DataFrame) -> DataFrame:
         contrib = trans.join(cur.withColumnRenamed("name", "u"), "u").groupBy("v").agg(
@@ -105,10 +109,10 @@ def pagerank(
     done = 0
     while done < max_iter:
         prev = scores
-        for _ in range(steps_per_check - 1):
-            prev = step(prev)
-        prev = prev.checkpoint(eager=True)
-        scores = step(prev).checkpoint(eager=True)
+        nxt = prev
+        for _ in range(steps_per_check):
+            nxt = step(nxt)
+        scores = nxt.checkpoint(eager=True)
         done += steps_per_check
         delta = (
             scores.join(prev.withColumnRenamed("score", "old"), "name")
