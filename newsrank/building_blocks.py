@@ -19,7 +19,7 @@ from newsrank.functions.text import (
     strip_numbers as _strip_numbers,
 )
 from newsrank.operators.mentions import mentions, mode_names, name_entries
-from newsrank.operators.ranking import count_items, sorted_pairs
+from newsrank.operators.ranking import sorted_pairs
 from newsrank.operators.records import first_deliveries, split_lines
 from newsrank.plans import names
 from newsrank.schema import DATE_FIELD, DEFAULT_MARKER, NAMES_FIELD, RECORD_WIDTH

@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.plans import cooccurrence, names, quality, segments, trends
-from newsrank.plans.files import top_names_from_files, top_names_lists_from_files, top_names_report
 from newsrank.operators.mentions import all_mode_mentions
 from newsrank.operators.ranking import count_items
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS
 from newsrank.session import scratch_path
 from newsrank.sources.tables import read_catalog, read_records, read_segments
 
-__all__ = ["top_names_from_files", "top_names_lists_from_files", "top_names_report"]
-
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out if out is not None else scratch_path(spark, f"newsrank/{name}-{uuid.uuid4().hex}")

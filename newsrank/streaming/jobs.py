@@ -36,10 +36,8 @@ from newsrank.plans.segments import (
 )
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS, RECORD_DDL, SEGMENT_SCHEMA
 from newsrank.streaming.state import (
-    BATCH_COL,
     exists,
     key_filter,
-    latest,
     latest_before,
     read_all,
     read_before,
