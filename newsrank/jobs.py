@@ -18,7 +18,7 @@ from newsrank.operators.mentions import all_mode_mentions
 from newsrank.operators.ranking import count_items
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS
 from newsrank.session import scratch_path
-from newsrank.sources.tables import read_catalog, read_records, read_segments
+from newsrank.sources.tables import read_catalog, read_records, read_segments, table_path
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -364,12 +364,16 @@ def segment_load_audit(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 def upsert_segments_into_gkg(
-    spark: SparkSession, tables_dir: str, table: str | None = None, buckets: int = 256
+    spark: SparkSession, tables_dir: str, table: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Merge the segment records into the record table at ``table`` in place:
     the rows of every id they carry are replaced, new ids inserted, and only
     the id buckets they touch are rewritten.  Without ``table`` a bucketed
-    copy of the record table is written first.  Returns the merged table."""
+    copy of the record table is written first, with about a gigabyte per
+    bucket unless ``buckets`` is given.  ``buckets`` must match the table's
+    bucketing.  Returns the merged table."""
+    if buckets is None:
+        buckets = segments.buckets_for(spark, table or table_path(tables_dir, "gkg"))
     if table is None:
         table = _out(spark, None, "gkg_bucketed")
         segments.write_bucketed(read_records(spark, tables_dir), table, buckets)

@@ -127,10 +127,24 @@ def id_bucket(buckets: int):
     return F.pmod(F.xxhash64("GKGRECORDID"), F.lit(buckets)).cast("int")
 
 
+def buckets_for(spark: SparkSession, path: str, bytes_per_bucket: int = 1 << 30) -> int:
+    """A bucket count giving about ``bytes_per_bucket`` of files per bucket
+    for the table stored at ``path`` (at least one)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(hpath).getLength()
+    return max(1, -(-size // bytes_per_bucket))
+
+
 def write_bucketed(records: DataFrame, table_path: str, buckets: int) -> None:
-    """Write records as a table partitioned by the hash bucket of the id."""
+    """Write records as a table partitioned by the hash bucket of the id.
+
+    Each bucket is written by one task (one file per bucket); choose
+    ``buckets`` so that a bucket holds about a gigabyte.
+    """
     rows = records.select(*RECORD_COLUMNS).withColumn(BUCKET, id_bucket(buckets))
-    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
 
 
 def read_bucketed(spark: SparkSession, table_path: str) -> DataFrame:
@@ -154,7 +168,7 @@ def upsert_in_place(spark: SparkSession, table_path: str, updates: DataFrame, bu
             return
         present = [t for t in touched if t is not None]
         current = read_bucketed(spark, table_path).where(F.col(BUCKET).isin(present))
-        merged = upsert_by_id(current, keyed)
+        merged = upsert_by_id(current, keyed).repartition(BUCKET)
         overwrite_partitions(merged, table_path, [BUCKET])
     finally:
         keyed.unpersist()
