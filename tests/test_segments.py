@@ -177,3 +177,12 @@ def test_upsert_in_place_touches_only_its_buckets(spark, scratch, sf01):
     expect = Counter(tuple(r) for r in segments.upsert_segments_into_records(read_records(spark, sf01), segs).collect())
     assert once == expect
     assert ids <= {r[0] for r in once}
+
+
+def test_quote_rules_can_be_turned_off(spark, scratch):
+    # A made-up line whose quotations field opens an unbalanced quote.
+    write_lines(scratch, "q.gkg.csv", [line(names="Ada,1", f22='"open quote')])
+    for mode in ("strip", "head", "tokens"):
+        assert top_names_from_files(spark, scratch, mode).count() == 0
+        got = {r["name"] for r in top_names_from_files(spark, scratch, mode, quote="").collect()}
+        assert got == {"Ada"}
