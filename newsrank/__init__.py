@@ -17,6 +17,11 @@ Subpackages:
                   algorithms, record hygiene and merges.
 * ``plans``     - end-to-end jobs built from the operators.
 * ``streaming`` - Structured Streaming jobs over arriving segment files.
+
+``newsrank.jobs`` binds every job to a folder of Parquet tables
+(``job(spark, tables_dir)``), ``newsrank.building_blocks`` runs single steps
+over whole tables, and ``python -m newsrank`` runs a job from the command
+line.
 """
 
 from newsrank.schema import RECORD_COLUMNS, RECORD_SCHEMA, SEGMENT_SCHEMA
