@@ -1,11 +1,10 @@
 """Graph algorithms over an edge DataFrame, as iterated joins.
 
-Both algorithms keep their state (one row per vertex) as a DataFrame and
-advance it with a join against the edges and a grouped aggregation.  The
-driver only loops over iterations and reads one number per convergence
-check.  Every few iterations the state is checkpointed to the session's
+Both algorithms keep their state as a DataFrame and advance it with joins and
+grouped aggregations.  The driver only loops over rounds and reads one row
+per convergence check.  Every round's state is written to the session's
 checkpoint folder, which cuts the lineage and lets a lost executor's work be
-recovered from the last checkpoint rather than from the first iteration.
+recovered from the last round; the state before it is deleted.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.session import ensure_checkpoint_dir
+from newsrank.session import discard, ensure_checkpoint_dir, stored
 
 
 def both_directions(edges: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
@@ -24,45 +23,48 @@ def both_directions(edges: DataFrame, src: str, dst: str, weight: str | None = N
     return fwd.unionByName(bwd)
 
 
-def connected_components(
-    edges: DataFrame,
-    src: str = "name_a",
-    dst: str = "name_b",
-    steps_per_check: int = 4,
-    max_iter: int = 10000,
-) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex around it."""
+    around = both_directions(edges, "hi", "lo")
+    smallest = around.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("to")).withColumnRenamed("u", "lo")
+    return edges.join(smallest, "lo").select("hi", F.col("to").alias("lo")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("to"))
+    moved = edges.join(smallest, "hi").where(F.col("lo") != F.col("to")).select(F.col("lo").alias("hi"), F.col("to").alias("lo"))
+    return moved.unionByName(smallest.withColumnRenamed("to", "lo")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")), F.sum(F.hash("lo", "hi").cast("bigint"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "name_a", dst: str = "name_b") -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
-    Min-label propagation: every step a vertex takes the smallest label among
-    itself and its neighbours.  Returns ``name, component, size``.
+    Alternates large-star and small-star steps until every component is a
+    star around its smallest vertex.  Long paths fold up exponentially, so
+    the rounds grow with the logarithm of the longest path, and the number of
+    edges never grows.  Returns ``name, component, size``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    adj = both_directions(edges, src, dst).checkpoint(eager=True)
-    labels = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
-    labels = labels.withColumnRenamed("u", "name").checkpoint(eager=True)
-
-    def step(cur: DataFrame) -> DataFrame:
-        nb = adj.join(cur.withColumnRenamed("name", "u"), "u").groupBy("v").agg(F.min("label").alias("nb"))
-        nb = nb.withColumnRenamed("v", "name")
-        return cur.join(nb, "name").select("name", F.least("label", "nb").alias("label"))
-
-    # Labels only decrease, so labels equal ``steps_per_check`` steps apart
-    # are a fixed point; one checkpoint per round is enough.
-    done = 0
-    while done < max_iter:
-        prev = labels
-        nxt = prev
-        for _ in range(steps_per_check):
-            nxt = step(nxt)
-        labels = nxt.checkpoint(eager=True)
-        done += steps_per_check
-        changed = labels.join(prev.withColumnRenamed("label", "old"), "name").where(
-            F.col("label") != F.col("old")
-        )
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("name", F.col("label").alias("component"), "size")
+    pairs = edges.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).distinct()
+    alone = F.col("hi") == F.col("lo")
+    all_edges = stored(pairs, "edges")
+    state = stored(_small_star(all_edges.where(~alone)), "stars")
+    before = None
+    while (now := _fingerprint(state)) != before:
+        before = now
+        last, state = state, stored(_small_star(_large_star(state)), "stars")
+        discard(last)
+    labels = state.select(F.col("hi").alias("name"), F.col("lo").alias("component"))
+    roots = state.select("lo").distinct().select(F.col("lo").alias("name"), F.col("lo").alias("component"))
+    loops = all_edges.where(alone).select(F.col("hi").alias("name"))
+    single = loops.join(labels.select("name").union(roots.select("name")), "name", "left_anti")
+    labels = labels.union(roots).union(single.select("name", F.col("name").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("name", "component", "size")
 
 
 def pagerank(
@@ -73,8 +75,6 @@ def pagerank(
     damping: float = 0.85,
     rel_tol: float = 1e-5,
     steps_per_check: int = 10,
-    max_iter: int = 10000,
-    tol: float | None = None,
 ) -> DataFrame:
     """Weighted PageRank of an undirected graph: ``name, score``.
 
@@ -82,9 +82,9 @@ def pagerank(
     ``W(u)`` is the total weight of ``u``'s edges.  Runs rounds of
     ``steps_per_check`` steps, checkpointing once per round, until the L1
     change over a round guarantees a relative error below ``rel_tol`` for
-    every score, or an absolute error below ``tol`` when given.  With
-    contraction factor ``d`` and ``m`` steps per round, the error after a
-    round is at most ``d^m / (1 - d^m)`` times that change.
+    every score.  With contraction factor ``d`` and ``m`` steps per round, the
+    error after a round is at most ``d^m / (1 - d^m)`` times that change, so
+    the loop always ends.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     adj = both_directions(edges, src, dst, weight)
@@ -97,8 +97,8 @@ def pagerank(
     base = (1.0 - damping) / n
     # The smallest score is at least (1-d)/n.
     factor = damping**steps_per_check / (1.0 - damping**steps_per_check)
-    stop = (tol if tol is not None else rel_tol * base) / factor
-    scores = vertices.select("name", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    stop = rel_tol * base / factor
+    scores = stored(vertices.select("name", F.lit(1.0 / n).alias("score")), "scores")
 
     def step(cur: DataFrame) -> DataFrame:
         contrib = trans.join(cur.withColumnRenamed("name", "u"), "u").groupBy("v").agg(
@@ -106,19 +106,13 @@ def pagerank(
         )
         return contrib.select(F.col("v").alias("name"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
 
-    done = 0
-    while done < max_iter:
-        prev = scores
-        nxt = prev
+    while True:
+        last = scores
         for _ in range(steps_per_check):
-            nxt = step(nxt)
-        scores = nxt.checkpoint(eager=True)
-        done += steps_per_check
-        delta = (
-            scores.join(prev.withColumnRenamed("score", "old"), "name")
-            .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
-            .first()["d"]
-        )
-        if delta is None or delta <= stop:
-            break
-    return scores
+            scores = step(scores)
+        scores = stored(scores, "scores")
+        change = F.sum(F.abs(F.col("score") - F.col("old")))
+        delta = scores.join(last.withColumnRenamed("score", "old"), "name").agg(change.alias("d")).first()["d"]
+        discard(last)
+        if delta <= stop:
+            return scores

@@ -151,6 +151,6 @@ def name_graph_components(records: DataFrame, min_rows: int = 3) -> DataFrame:
     return connected_components(co_mention_edges(records, min_rows))
 
 
-def name_pagerank(records: DataFrame, min_rows: int = 3, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def name_pagerank(records: DataFrame, min_rows: int = 3, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of names in the co-mention graph; scores sum to 1."""
-    return pagerank(co_mention_edges(records, min_rows), damping=damping, tol=tol)
+    return pagerank(co_mention_edges(records, min_rows), damping=damping)

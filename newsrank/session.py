@@ -8,6 +8,8 @@ a shared file system the operator configures.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,3 +57,27 @@ def materialized(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it
+    back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors, but
+    the table is compressed and carries its real size, so Spark can plan the
+    joins that follow by it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files behind a table returned by ``stored`` once nothing
+    reads it any more."""
+    sc = table.sparkSession.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(table.stored_path)
+    target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from newsrank import jobs
+from newsrank.operators.graph import connected_components
 from tests import brute
 
 
@@ -52,3 +53,18 @@ def test_co_mentions_of_name_brute_force(spark, sf01):
             expect[n] = (c, rank)
     got = {r["name"]: (r["count"], r["rank"]) for r in jobs.top_co_mentions_of_name(spark, sf01).collect()}
     assert got == expect
+
+
+def test_a_long_path_is_one_component(spark):
+    ids = spark.range(3000)
+    shuffled = (ids["id"] * 7919 % 3001).alias("name_a")
+    path = ids.select(shuffled, ((ids["id"] + 1) * 7919 % 3001).alias("name_b"))
+    got = connected_components(path)
+    assert got.select("component", "size").distinct().collect() == [(0, 3001)]
+
+
+def test_self_links_and_repeated_links(spark):
+    edges = spark.createDataFrame([(1, 1), (2, 3), (3, 2), (3, 3), (5, 4), (6, 5)], "name_a long, name_b long")
+    got = {tuple(r) for r in connected_components(edges).collect()}
+    assert got == {(1, 1, 1), (2, 2, 2), (3, 2, 2), (4, 4, 3), (5, 4, 3), (6, 4, 3)}
+    assert connected_components(edges.limit(0)).count() == 0
