@@ -19,10 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 6000
+SAMPLE = 5000
 FOLDS = 5
 FEATURES = 600
-STEPS = 120
+STEPS = 80
 LEAST_DOCS = 3
 PREFIXES = (4, 5, 6)
 
@@ -43,7 +43,7 @@ class Features(dict):
         if len(self) >= self.LIMIT:
             self.clear()
         parts = [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) >= n)]
-        codes = (zlib.crc32(p.encode("utf-8", "replace")) for p in parts)
+        codes = (zlib.crc32(p.encode("utf-8", "replace")) >> 1 for p in parts)
         own = self[word] = tuple(c for c in codes if self.known is None or c in self.known)
         return own
 
@@ -51,6 +51,26 @@ class Features(dict):
         return set().union(*filter(None, map(self.__getitem__, set(LETTERS.findall(text.lower()))))) if text else set()
 
 
+def listed(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Document number and feature of everything in ``documents``."""
+    rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+    return rows, np.concatenate(documents) if len(documents) else np.zeros(0, "int64")
+
+
+def common_features(documents: Sequence[np.ndarray]) -> np.ndarray:
+    """Features of at least ``LEAST_DOCS`` documents, in order."""
+    every = np.sort(listed(documents)[1])
+    last = every[LEAST_DOCS - 1 :]
+    return np.unique(last[last == every[: len(last)]])
+
+
+def places(features: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Positions in the sorted ``names`` of the features that are there."""
+    at = np.searchsorted(names, features)
+    at, features = at[at < len(names)], features[at < len(names)]
+    return at[names[at] == features].astype("int32")
+
+
 @dataclass
 class LinearModel:
     """Logistic regression over present features, plus dense inputs."""
@@ -115,11 +135,9 @@ class ToxicityChain:
     @classmethod
     def fit(cls, categories: Sequence[str], documents: Sequence[np.ndarray], labels: np.ndarray, seed: int = 3) -> ToxicityChain:
         """``documents`` hold each text's features, ``labels`` 0 or 1 per category."""
-        rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        features = np.concatenate(documents) if len(documents) else np.zeros(0, "int64")
-        names, features, count = np.unique(features, return_inverse=True, return_counts=True)
-        common = count[features] >= LEAST_DOCS
-        rows, features = rows[common], features[common]
+        names = common_features(documents)
+        numbered = [places(d, names) for d in documents]
+        rows, features = listed(numbered)
         fold = np.random.default_rng(seed).permutation(len(documents)) % FOLDS
         chain, dense = cls(list(categories)), np.zeros((len(documents), 0))
         for c in range(len(categories)):
@@ -139,8 +157,7 @@ class ToxicityChain:
         return chain
 
     def probabilities(self, documents: Sequence[np.ndarray]) -> np.ndarray:
-        rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        features = np.concatenate(documents) if len(documents) else np.zeros(0, "int64")
+        rows, features = listed(documents)
         dense = np.zeros((len(documents), 0))
         for model in self.models:
             dense = np.column_stack([dense, model.predict(rows, features, dense)])
@@ -162,10 +179,10 @@ def best_threshold(probability: np.ndarray, label: np.ndarray) -> float:
 
 
 def feature_list(text: str | Column) -> Column:
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def extract(texts: pd.Series) -> pd.Series:
         features = Features()
-        return pd.Series([np.fromiter(features.of(t), "int64") for t in texts], dtype=object)
+        return pd.Series([np.fromiter(features.of(t), "int32") for t in texts], dtype=object)
 
     return extract(text)
 
@@ -194,7 +211,7 @@ def scored(text: str | Column, chain: ToxicityChain) -> Column:
     @F.pandas_udf("array<double>")
     def score(texts: pd.Series) -> pd.Series:
         features = Features(known)
-        documents = [np.fromiter(features.of(t), "int64") for t in texts]
+        documents = [np.fromiter(features.of(t), "int32") for t in texts]
         return pd.Series(list(chain.probabilities(documents)), dtype=object)
 
     return score(text)
