@@ -120,7 +120,7 @@ class PieceModel:
     dummy_prefix: bool = True
     trim_spaces: bool = False
 
-    CHARS_AT_ONCE = 1 << 20
+    CHARS_AT_ONCE = 1 << 18
 
     @classmethod
     def parse(cls, data: bytes) -> PieceModel:
