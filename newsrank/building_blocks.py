@@ -170,9 +170,9 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collect_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day, its ``(name, count)`` pairs gathered into one array."""
-    counts = names.daily_counts(_records(spark, tables_dir))
-    return counts.groupBy("day").agg(sorted_pairs("name", "count").alias("names"))
+    """Per day, the ``(name, count)`` pairs of its top ten gathered into one array."""
+    top = names.top_names(_records(spark, tables_dir))
+    return top.groupBy("day").agg(sorted_pairs("name", "count").alias("names"))
 
 
 def rank_in_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,8 +192,8 @@ def sort_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_within_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day, all names sorted by count descending inside the array."""
-    return names.daily_name_lists(_records(spark, tables_dir))
+    """Per day, its top ten names sorted by count descending inside the array."""
+    return names.top_lists(names.top_names(_records(spark, tables_dir)))
 
 
 def topk_exact(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

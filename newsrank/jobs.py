@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from newsrank.plans import cooccurrence, names, quality, segments, trends
 from newsrank.operators.mentions import all_mode_mentions
 from newsrank.operators.ranking import count_items
+from newsrank.operators.records import dedupe_records
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS
 from newsrank.session import scratch_path
-from newsrank.sources.tables import read_catalog, read_records, read_segments, table_path
+from newsrank.sources.tables import read_catalog, read_records, read_segments
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -284,7 +285,7 @@ def name_pagerank(spark: SparkSession, tables_dir: str, min_rows: int = 3) -> Da
 def dedupe_gkg(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the record table without exact repeated rows; return it."""
     path = _out(spark, out, "dedupe_gkg")
-    quality.dedupe_records(read_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    dedupe_records(read_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -330,14 +331,15 @@ def segment_ingest(spark: SparkSession, tables_dir: str, out: str | None = None)
     Returns the record table."""
     root = _out(spark, out, "segment_ingest")
     load_into(spark, read_segments(spark, tables_dir), root)
-    return spark.read.parquet(f"{root}/records").select("segment", "line_no", *RECORD_COLUMNS)
+    records = segments.loaded_rows(spark, f"{root}/records", f"{root}/loaded")
+    return records.select("segment", "line_no", *RECORD_COLUMNS)
 
 
 def bad_line_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Load the segments as ``segment_ingest`` does and return the quarantine."""
-    root = _out(spark, out, "segment_ingest")
-    load_into(spark, read_segments(spark, tables_dir), root)
-    return spark.read.parquet(f"{root}/quarantine")
+    """The lines that a load rejects, with the reason; written to ``out``."""
+    path = _out(spark, out, "quarantine")
+    segments.bad_line_quarantine(read_segments(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_into(spark: SparkSession, deliveries: DataFrame, root: str) -> None:
@@ -363,32 +365,24 @@ def segment_load_audit(spark: SparkSession, tables_dir: str, out: str | None = N
     return spark.read.parquet(path)
 
 
-def upsert_segments_into_gkg(
-    spark: SparkSession, tables_dir: str, table: str | None = None, buckets: int | None = None
-) -> DataFrame:
+def upsert_segments_into_gkg(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Merge the segment records into the record table at ``table`` in place:
     the rows of every id they carry are replaced, new ids inserted, and only
-    the id buckets they touch are rewritten.  Without ``table`` a bucketed
-    copy of the record table is written first, with about a gigabyte per
-    bucket unless ``buckets`` is given.  ``buckets`` must match the table's
-    bucketing.  Returns the merged table."""
-    if buckets is None:
-        buckets = segments.buckets_for(spark, table or table_path(tables_dir, "gkg"))
+    the days of those ids are rewritten.  Without ``table`` a copy of the record
+    table is written first.  Returns the merged table."""
     if table is None:
-        table = _out(spark, None, "gkg_bucketed")
-        segments.write_bucketed(read_records(spark, tables_dir), table, buckets)
-    updates = segments.segment_updates(read_segments(spark, tables_dir))
-    segments.upsert_in_place(spark, table, updates, buckets)
-    return segments.read_bucketed(spark, table).select(*RECORD_COLUMNS)
+        table = _out(spark, None, "gkg_by_id_day")
+        segments.write_by_id_day(read_records(spark, tables_dir), table)
+    segments.upsert_in_place(spark, table, segments.segment_updates(read_segments(spark, tables_dir)))
+    return segments.read_by_id_day(spark, table).select(*RECORD_COLUMNS)
 
 
 def export_segments_tsv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the record table as one tab-separated file per batch stamp and
-    return the exported ``segment, value`` rows."""
+    return the lines of the files."""
     path = _out(spark, out, "export_segments")
-    lines = segments.export_lines(read_records(spark, tables_dir))
-    segments.write_segment_files(lines, path)
-    return lines
+    segments.write_segment_files(segments.export_lines(read_records(spark, tables_dir)), path)
+    return segments.read_segment_files(spark, path)
 
 
 def rerun_day_overwrite(

@@ -89,21 +89,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{c}" for c in keys])
 
 
-def ranked_top(
-    df: DataFrame,
-    groups: Sequence[str],
-    items: Sequence[str],
-    k: int = 10,
-    exact: bool = False,
-    value: str = "count",
-) -> DataFrame:
-    """Count rows per ``(groups, items)`` and keep the top ``k`` per group."""
-    counts = count_items(df, [*groups, *items], value)
-    if exact:
-        return top_exact(counts, groups, items, value, k)
-    return top_with_ties(counts, groups, value, k)
-
-
 def sorted_pairs(name: str, count: str, names_alias: str = "name", count_alias: str = "count") -> Column:
     """An aggregate: the group's ``(name, count)`` pairs ordered by count
     descending, then name ascending."""

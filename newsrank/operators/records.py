@@ -75,7 +75,20 @@ def latest_per_id(records: DataFrame, order: Sequence[str], id_col: str = "GKGRE
 
 def upsert_by_id(base: DataFrame, updates: DataFrame, id_col: str = "GKGRECORDID") -> DataFrame:
     """Rows of ``base`` whose id is not updated (with their repeats), plus one
-    row per updated id.  Applying the same updates again gives the same table."""
+    row per updated id; a missing id counts as an id.  Applying the same updates again gives the same table."""
     cols = list(base.columns)
-    kept = base.join(updates.select(id_col), id_col, "left_anti")
+    updated = updates.select(F.col(id_col).alias("_updated"))
+    kept = base.join(updated, F.col(id_col).eqNullSafe(F.col("_updated")), "left_anti")
     return kept.select(*cols).unionByName(updates.select(*cols))
+
+
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """Distinct rows over all columns (NULL equals NULL).
+
+    Equal rows share their id, so only rows with a repeated id are compared.
+    """
+    id_col = "GKGRECORDID"
+    repeated = records.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    same = F.col(id_col).eqNullSafe(F.col("_repeated"))
+    ids = repeated.select(F.col(id_col).alias("_repeated"))
+    return records.join(ids, same, "left_anti").unionByName(records.join(ids, same, "left_semi").dropDuplicates())

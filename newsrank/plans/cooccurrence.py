@@ -24,20 +24,6 @@ def row_names(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     return distinct_row_names(records, "GKGRECORDID", marker).select("day", "names")
 
 
-def pairs_of(names: Column) -> Column:
-    """All ``(name_a, name_b)`` with ``name_a < name_b`` of a sorted,
-    distinct array."""
-    return F.flatten(
-        F.transform(
-            names,
-            lambda x, i: F.transform(
-                F.slice(names, i + 2, F.greatest(F.size(names) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("name_a"), y.alias("name_b")),
-            ),
-        )
-    )
-
-
 def co_mention_pairs(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """One row per (record, pair): ``day, name_a, name_b``.
 
@@ -106,8 +92,9 @@ def top_co_mentions_of_name(
     """
     if name is None:
         name = most_mentioned_name(records, marker)
-    rows = row_names(records, marker).where(F.array_contains("names", F.lit(name)))
-    others = rows.select(F.explode(F.array_remove("names", F.lit(name))).alias("name"))
+    wanted = F.lit(name).cast("string")
+    rows = row_names(records, marker).where(F.array_contains("names", wanted))
+    others = rows.select(F.explode(F.array_remove("names", wanted)).alias("name"))
     return top_with_ties(count_items(others, ["name"]), [], "count", k).select("name", "count", "rank")
 
 

@@ -23,6 +23,7 @@ from newsrank.operators.ranking import (
     top_exact,
     top_with_ties,
 )
+from newsrank.operators.records import dedupe_records
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER
 from newsrank.session import materialized
 
@@ -175,13 +176,18 @@ def _row_names(records: DataFrame, marker: str) -> Column:
     return F.filter(split_keep_empty(strip_numbers(F.col("AllNames")), ";"), lambda e: ~e.contains(marker))
 
 
+def _mentions_in_row(records: DataFrame, marker: str) -> Column:
+    # With ANSI mode off, the size of NULL is -1.
+    return F.when(F.col("AllNames").isNotNull(), F.size(_row_names(records, marker))).otherwise(0)
+
+
 def daily_corpus_profile(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Per day: articles, articles with names, mentions, distinct names and
     the largest number of mentions in one article."""
     per_row = records.select(
         day_prefix("DATE").alias("day"),
         F.col("AllNames").isNotNull().alias("has_names"),
-        F.coalesce(F.size(_row_names(records, marker)), F.lit(0)).alias("n"),
+        _mentions_in_row(records, marker).alias("n"),
     )
     per_day = per_row.groupBy("day").agg(
         F.count(F.lit(1)).alias("articles"),
@@ -207,7 +213,7 @@ def source_daily_volume(records: DataFrame, marker: str = DEFAULT_MARKER) -> Dat
         day_prefix("DATE").alias("day"),
         "SourceCommonName",
         F.col("AllNames").isNotNull().alias("has_names"),
-        F.coalesce(F.size(_row_names(records, marker)), F.lit(0)).alias("n"),
+        _mentions_in_row(records, marker).alias("n"),
     )
     return per_row.groupBy("day", "SourceCommonName").agg(
         F.count(F.lit(1)).alias("articles"),
@@ -218,7 +224,7 @@ def source_daily_volume(records: DataFrame, marker: str = DEFAULT_MARKER) -> Dat
 
 def name_article_lookup(records: DataFrame, name: str, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Per day, the articles that mention ``name`` at least once."""
-    hit = F.array_contains(_row_names(records, marker), F.lit(name))
+    hit = F.array_contains(_row_names(records, marker), F.lit(name).cast("string"))
     return (
         records.where(F.col("AllNames").isNotNull() & hit)
         .groupBy(day_prefix("DATE").alias("day"))
@@ -252,7 +258,7 @@ def name_totals_top(records: DataFrame, k: int = 100) -> DataFrame:
 
 def top_names_deduped(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Daily top names counting each distinct record row once."""
-    return top_names(records.dropDuplicates(), "strip", k)
+    return top_names(dedupe_records(records), "strip", k)
 
 
 def top_names_by_prefix(records: DataFrame, width: int, out: str, k: int = DEFAULT_K) -> DataFrame:

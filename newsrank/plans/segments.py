@@ -8,7 +8,10 @@ is loaded.  A line is accepted when it splits into exactly 27 tab fields
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.functions.dates import parse_stamp
@@ -22,9 +25,10 @@ from newsrank.operators.records import (
     upsert_by_id,
 )
 from newsrank.schema import RECORD_COLUMNS, RECORD_DDL
+from newsrank.session import discard, stored
 from newsrank.sources.sinks import overwrite_partitions, write_table
 
-KEY = ("segment", "line_no")
+LOAD = "load_id"
 
 
 def segment_ingest(segments: DataFrame) -> DataFrame:
@@ -44,6 +48,19 @@ def new_segments(segments: DataFrame, loaded: DataFrame | None) -> DataFrame:
     return segments.join(loaded.select("segment").distinct(), "segment", "left_anti")
 
 
+def unfinished_segments(segments: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """Lines of segments that are new, or whose registered delivery goes on.
+
+    A stream reads every file once, but one delivery may reach it in several
+    files and so in several batches; its lines share the arrival time.
+    """
+    if loaded is None:
+        return segments
+    first = loaded.groupBy("segment").agg(F.min("arrived_at").alias("_first"))
+    joined = segments.join(first, "segment", "left")
+    return joined.where(F.col("_first").isNull() | (F.col("_first") == F.col("arrived_at"))).drop("_first")
+
+
 def load_segments(
     segments: DataFrame,
     records_path: str,
@@ -56,20 +73,29 @@ def load_segments(
     their names to the registry of loaded segments.
 
     ``loaded`` is the registry read before the load; segments already in it
-    are skipped, so delivering a file again loads nothing.
+    are skipped, so delivering a file again loads nothing.  All rows carry the
+    id of their load, and the registry is written last: ``loaded_rows`` leaves
+    out what a load wrote before it failed, so it can simply be repeated.
     """
+    load = F.lit(uuid.uuid4().hex).alias(LOAD)
     todo = first_deliveries(new_segments(segments, loaded))
     split = split_lines(todo).persist()
     try:
-        good = accepted_records(split).withColumn("day", day_prefix("DATE"))
-        write_table(good, records_path, partition_by=["day"], mode="append")
-        write_table(rejected_lines(split), quarantine_path, mode="append")
+        good = accepted_records(split).select("*", day_prefix("DATE").alias("day"), load)
+        write_table(good.hint("rebalance", "day"), records_path, partition_by=["day"], mode="append")
+        write_table(rejected_lines(split).select("*", load), quarantine_path, mode="append")
         done = todo.groupBy("segment").agg(F.min("arrived_at").alias("arrived_at"))
-        write_table(done, registry_path, mode="append")
+        write_table(done.select("*", load), registry_path, mode="append")
     finally:
         split.unpersist()
 
 
+def loaded_rows(spark: SparkSession, path: str, registry_path: str) -> DataFrame:
+    """Rows of the record or quarantine table that a finished load wrote."""
+    finished = spark.read.parquet(registry_path).select(LOAD).distinct()
+    return spark.read.parquet(path).join(finished, LOAD, "left_semi").drop(LOAD)
+
+
 def segment_load_audit(segments: DataFrame) -> DataFrame:
     """Per segment: deliveries, first and last arrival, arrival lag behind the
     segment's stamp, and the line outcomes of its first delivery."""
@@ -118,60 +144,49 @@ def upsert_segments_into_records(records: DataFrame, segments: DataFrame) -> Dat
     return upsert_by_id(records.select(*RECORD_COLUMNS), segment_updates(segments))
 
 
-BUCKET = "bucket"
-
+ID_DAY = "id_day"
 
-def id_bucket(buckets: int):
-    """Hash bucket of the record id, the partition key of an upsertable
-    record table."""
-    return F.pmod(F.xxhash64("GKGRECORDID"), F.lit(buckets)).cast("int")
 
+def id_day() -> Column:
+    """The partition key of an upsertable record table: the first eight
+    characters of the record id, which is its batch date.
 
-def buckets_for(spark: SparkSession, path: str, bytes_per_bucket: int = 1 << 30) -> int:
-    """A bucket count giving about ``bytes_per_bucket`` of files per bucket
-    for the table stored at ``path`` (at least one)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(hpath).getLength()
-    return max(1, -(-size // bytes_per_bucket))
+    An id always stays in one partition, and a batch touches only recent ones.
+    The prefix keeps an empty or missing id in a partition of its own.
+    """
+    return F.concat(F.lit("d"), F.coalesce(F.substring("GKGRECORDID", 1, 8), F.lit("")))
 
 
-def write_bucketed(records: DataFrame, table_path: str, buckets: int) -> None:
-    """Write records as a table partitioned by the hash bucket of the id.
+def write_by_id_day(records: DataFrame, table_path: str) -> None:
+    """Write records as a table partitioned by ``id_day``; Spark splits a busy
+    day over several tasks."""
+    rows = records.select(*RECORD_COLUMNS).withColumn(ID_DAY, id_day())
+    rows.hint("rebalance", ID_DAY).write.mode("overwrite").partitionBy(ID_DAY).parquet(table_path)
 
-    Each bucket is written by one task (one file per bucket); choose
-    ``buckets`` so that a bucket holds about a gigabyte.
-    """
-    rows = records.select(*RECORD_COLUMNS).withColumn(BUCKET, id_bucket(buckets))
-    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
 
+def read_by_id_day(spark: SparkSession, table_path: str) -> DataFrame:
+    """An upsertable record table with its partition column."""
+    return spark.read.schema(f"{RECORD_DDL}, {ID_DAY} string").parquet(table_path)
 
-def read_bucketed(spark: SparkSession, table_path: str) -> DataFrame:
-    """A bucketed record table with its bucket column."""
-    return spark.read.schema(f"{RECORD_DDL}, {BUCKET} int").parquet(table_path)
 
+def upsert_in_place(spark: SparkSession, table_path: str, updates: DataFrame) -> None:
+    """Replace, in the table at ``table_path``, the rows of every id in
+    ``updates`` (one record per id) and insert new ids.
 
-def upsert_in_place(spark: SparkSession, table_path: str, updates: DataFrame, buckets: int) -> None:
-    """Replace, in the bucketed table at ``table_path``, the rows of every id
-    in ``updates`` (one record per id) and insert new ids.
-
-    Only the buckets the updates fall in are read and rewritten, with
-    dynamic partition overwrite; replacing rows by id is idempotent, so a
-    rerun, or a rerun after a failure half-way, leaves the same table.
+    Only the days the updates' ids fall in are read and rewritten.  Replacing
+    rows by id is idempotent.  The new partitions are first written to the
+    checkpoint folder, so that their rows exist elsewhere while Spark swaps the
+    partitions; that copy is deleted only after the swap.
     """
-    keyed = updates.select(*RECORD_COLUMNS).withColumn(BUCKET, id_bucket(buckets)).persist()
-    try:
-        # At most ``buckets`` values.
-        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        present = [t for t in touched if t is not None]
-        current = read_bucketed(spark, table_path).where(F.col(BUCKET).isin(present))
-        merged = upsert_by_id(current, keyed).repartition(BUCKET)
-        overwrite_partitions(merged, table_path, [BUCKET])
-    finally:
-        keyed.unpersist()
+    keyed = stored(updates.select(*RECORD_COLUMNS).withColumn(ID_DAY, id_day()), "updates")
+    # One value per batch date.
+    touched = [r[0] for r in keyed.select(ID_DAY).distinct().collect()]
+    if touched:
+        current = read_by_id_day(spark, table_path).where(F.col(ID_DAY).isin(touched))
+        merged = stored(upsert_by_id(current, keyed), "merged")
+        overwrite_partitions(merged.hint("rebalance", ID_DAY), table_path, [ID_DAY])
+        discard(merged)
+    discard(keyed)
 
 
 def export_lines(records: DataFrame) -> DataFrame:
@@ -185,19 +200,36 @@ def export_lines(records: DataFrame) -> DataFrame:
     return records.select(segment.alias("segment"), value.alias("value"))
 
 
-def write_segment_files(lines: DataFrame, path: str) -> None:
-    """Write one headerless text file per segment, in a folder per segment
-    name (``<path>/segment=<name>/part-...``).
+def write_segment_files(lines: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Write ``segment, value`` rows as one headerless text file per segment,
+    named by the segment, into the folder ``path``.
 
-    Rows are hash-partitioned by segment first, so each segment is written by
-    exactly one task.
+    Each segment is written by one task, its lines in ``order``.  The tasks write
+    to a folder beside the target; the files are then renamed into place, which
+    works on every file system that Spark writes to.
     """
-    (
-        lines.repartition("segment")
-        .write.mode("overwrite")
-        .partitionBy("segment")
-        .text(path)
-    )
+    spark = lines.sparkSession
+    staging = f"{path}/_parts-{uuid.uuid4().hex}"
+    dealt = lines.repartition("segment").sortWithinPartitions("segment", *order)
+    dealt.select("segment", "value").write.partitionBy("segment").text(staging)
+    jvm = spark.sparkContext._jvm
+    new_path = jvm.org.apache.hadoop.fs.Path
+    fs = new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(new_path(staging)):
+        name = folder.getPath().getName()
+        if not name.startswith("segment="):
+            continue
+        target = new_path(path, name.removeprefix("segment="))
+        for part in fs.listStatus(folder.getPath()):
+            if not fs.rename(part.getPath(), target):
+                raise FileExistsError(f"{target} is already there")
+    fs.delete(new_path(staging), True)
+
+
+def read_segment_files(spark: SparkSession, path: str) -> DataFrame:
+    """``segment, value``: the lines of the segment files in ``path``."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.col("_metadata.file_name").alias("segment"), "value")
 
 
 DAY_PART = "day_part"
@@ -219,15 +251,16 @@ def write_day_table(result: DataFrame, table_path: str) -> None:
 
 
 def rerun_day(records: DataFrame, table_path: str, day: str, compute) -> None:
-    """Recompute one day of a day-partitioned result table and replace only
-    that partition; other partitions are untouched and running it again gives
-    the same table.
+    """Recompute one day of a day-partitioned result table and replace that
+    partition, also when the day has no rows any more; other partitions are
+    untouched and running it again gives the same table.
 
     ``compute`` maps records to the result (for example ``top_names``); only
-    records whose day key is ``day`` are read into it.
+    records whose day key is ``day`` are read into it.  ``startswith`` says the
+    same as the key for such days, and reaches the scan.
     """
-    subset = records.where(day_prefix("DATE") == F.lit(day))
-    overwrite_partitions(with_day_part(compute(subset)), table_path, [DAY_PART])
+    subset = records.where(F.col("DATE").startswith(day) & (day_prefix("DATE") == F.lit(day)))
+    compute(subset).write.mode("overwrite").parquet(f"{table_path}/{DAY_PART}=d{day}")
 
 
 def read_day_table(spark: SparkSession, table_path: str) -> DataFrame:

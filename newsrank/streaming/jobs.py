@@ -28,14 +28,15 @@ from newsrank.operators.records import (
     split_lines,
 )
 from newsrank.plans.segments import (
-    new_segments,
-    read_bucketed,
+    read_by_id_day,
     segment_updates,
+    unfinished_segments,
     upsert_in_place,
-    write_bucketed,
+    write_by_id_day,
 )
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS, RECORD_DDL, SEGMENT_SCHEMA
 from newsrank.streaming.state import (
+    BATCH_COL,
     exists,
     key_filter,
     latest_before,
@@ -84,17 +85,11 @@ def start(
     return writer.start()
 
 
-def _ntz(value) -> "F.Column":
-    """A zone-less timestamp literal from a naive datetime, independent of
-    the Python and session time zones."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 def _unloaded_first_deliveries(batch: DataFrame, registry: str, batch_id: int) -> DataFrame:
-    """Lines of the first delivery of each segment not loaded by an earlier
-    batch; persisted because several writes of the batch read it."""
+    """Lines of the first delivery of each segment, unless an earlier batch
+    loaded another delivery of it; persisted because several writes of the batch read it."""
     loaded = read_before(batch.sparkSession, registry, batch_id, LOADED_DDL)
-    return first_deliveries(new_segments(batch, loaded)).persist()
+    return first_deliveries(unfinished_segments(batch, loaded)).persist()
 
 
 def _register(todo: DataFrame, registry: str, batch_id: int) -> None:
@@ -212,7 +207,7 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
             if days:
                 counts = spark.read.parquet(counts_path).where(key_filter(DAY_PART, days))
                 ranked = top_with_ties(counts.select(DAY_PART, "day", "name", "count"), ["day"], "count", k)
-                replace_partitions(ranked.repartition(DAY_PART), top_path, DAY_PART)
+                replace_partitions(ranked, top_path, DAY_PART)
             _register(todo, f"{root}/loaded", batch_id)
         finally:
             todo.unpersist()
@@ -254,8 +249,7 @@ def _fold_counts(spark: SparkSession, delta: DataFrame, counts_path: str, batch_
             merged = current.drop("applied").unionByName(fresh).groupBy(DAY_PART, "day", "name").agg(
                 F.sum("count").cast("bigint").alias("count")
             )
-        # One writer per day: a day's counts are bounded by its distinct names.
-        stamped = merged.withColumn("applied", F.lit(batch_id).cast("long")).repartition(DAY_PART)
+        stamped = merged.withColumn("applied", F.lit(batch_id).cast("long"))
         replace_partitions(stamped, counts_path, DAY_PART)
         return days
     finally:
@@ -272,8 +266,8 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
     rewrites only the days it has lines for.  Once a day ends at or before
     the watermark every later line of it is dropped, so its partition is
     final and no batch reads it again: the changing state is only the days
-    not yet behind the watermark.  The latest event time seen is kept per
-    batch in ``<root>/high``.
+    not yet behind the watermark.  The latest event time seen, with and
+    without the last step, is kept per batch in ``<root>/high``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -282,25 +276,24 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
         lines = todo.withColumn("value", strip_trailing_cr(F.col("value")))
         recs = strict_records(lines, keep=["arrived_at"]).withColumn("event_time", parse_stamp("DATE"))
         recs = recs.where(F.col("event_time").isNotNull())
-        prev = latest_before(spark, f"{root}/high", batch_id, "high timestamp_ntz")
-        prev_high = None if prev is None else prev.first()["high"]
-        steps = recs.groupBy("arrived_at").agg(F.max("event_time").alias("step_max"))
+        steps = recs.groupBy("arrived_at").agg(F.max("event_time").alias("high"))
+        before = latest_before(spark, f"{root}/high", batch_id, "arrived_at timestamp_ntz, high timestamp_ntz")
+        if before is not None:
+            steps = steps.unionByName(before.drop(BATCH_COL)).groupBy("arrived_at").agg(F.max("high").alias("high"))
+        # One row per arrival of the batch.
         earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("step_max").over(earlier)
-        if prev_high is not None:
-            prior = F.greatest(prior, _ntz(prev_high))
-        steps = steps.select(
-            "arrived_at", "step_max", (prior - F.expr(f"INTERVAL {delay_hours} HOURS")).alias("wm")
-        ).persist()
+        steps = steps.withColumn("prior", F.max("high").over(earlier)).persist()
+        wm = F.col("prior") - F.expr(f"INTERVAL {delay_hours} HOURS")
         try:
-            kept = recs.join(steps.select("arrived_at", "wm"), "arrived_at").where(
+            kept = recs.join(steps.select("arrived_at", wm.alias("wm")), "arrived_at").where(
                 F.col("wm").isNull() | (F.col("event_time") >= F.col("wm"))
             )
             m = mentions(kept, "strict", marker, day=day_format("event_time"))
             _fold_counts(spark, count_items(m, ["day", "name"]), f"{root}/counts", batch_id)
-            high_row = steps.agg(F.max("step_max").alias("h")).first()["h"]
-            high = max([h for h in (prev_high, high_row) if h is not None], default=None)
-            write_batch(spark.createDataFrame([(high,)], "high timestamp_ntz"), f"{root}/high", batch_id)
+            # The last arrival may go on in the next batch, so what came before it is kept apart.
+            last = steps.orderBy(F.desc("arrived_at")).limit(1)
+            rest = F.struct(F.lit("0001-01-01").cast("timestamp_ntz").alias("arrived_at"), F.col("prior").alias("high"))
+            write_batch(last.select(F.inline(F.array(F.struct("arrived_at", "high"), rest))), f"{root}/high", batch_id)
             _register(todo, f"{root}/loaded", batch_id)
         finally:
             steps.unpersist()
@@ -318,21 +311,21 @@ def late_dropped_counts(spark: SparkSession, root: str) -> DataFrame | None:
 
 # -- continuous upsert -------------------------------------------------------
 
-def upsert_handler(root: str, base: DataFrame, buckets: int = 256) -> Handler:
+def upsert_handler(root: str, base: DataFrame) -> Handler:
     """Apply each batch's accepted records to the record table by id.
 
-    The table ``<root>/table`` starts as ``base`` and is partitioned by a
-    hash bucket of the id; a batch reads and rewrites only the buckets its
-    ids fall in.  Replacing rows by id is idempotent, so a replayed batch
-    (or one interrupted half-way) leaves the same table.
+    The table ``<root>/table`` starts as ``base`` and is partitioned by the
+    batch date in the id; a batch reads and rewrites only the dates of its
+    ids.  Replacing rows by id is idempotent, so a replayed batch leaves the
+    same table.
     """
     table = f"{root}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not exists(spark, f"{table}/_SUCCESS"):
-            write_bucketed(base, table, buckets)
-        upsert_in_place(spark, table, segment_updates(batch), buckets)
+            write_by_id_day(base, table)
+        upsert_in_place(spark, table, segment_updates(batch))
 
     return handle
 
@@ -342,4 +335,4 @@ def upserted_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame
     table = f"{root}/table"
     if not exists(spark, f"{table}/_SUCCESS"):
         return base.select(*RECORD_COLUMNS)
-    return read_bucketed(spark, table).select(*RECORD_COLUMNS)
+    return read_by_id_day(spark, table).select(*RECORD_COLUMNS)

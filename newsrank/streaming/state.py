@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsrank.session import discard, stored
+
 BATCH_COL = "batch_id"
 
 
@@ -98,11 +100,14 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
     ``df`` may read the very partitions it replaces: with dynamic partition
     overwrite the tasks write to a staging folder and the partitions are
-    swapped at job commit, so a failed job leaves the table as it was.
+    swapped at job commit.  The rows are first written to the checkpoint
+    folder, so that they exist elsewhere during the swap.
     """
+    copy = stored(df, "partitions")
     (
-        df.write.mode("overwrite")
+        copy.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    discard(copy)

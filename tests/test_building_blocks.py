@@ -30,7 +30,8 @@ def test_lists_are_sorted_and_complete(spark, sf01):
         counts.setdefault(d, []).append((n, c))
     for r in blocks.collect_by_day(spark, sf01).collect():
         got = [(x["name"], x["count"]) for x in r["names"]]
-        assert got == sorted(counts[r["day"]], key=lambda x: (-x[1], x[0].encode("utf-8")))
+        ranked = sorted(counts[r["day"]], key=lambda x: (-x[1], x[0].encode("utf-8")))
+        assert got == [x for x in ranked if len(ranked) <= 10 or x[1] >= ranked[9][1]]
 
 
 def test_line_blocks(spark, sf01):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsrank.operators.records import accepted_records, split_lines, upsert_by_id
 from newsrank.plans import names, segments
 from newsrank.plans.files import top_names_from_files
+from newsrank.plans.names import top_names
 from newsrank.schema import RECORD_COLUMNS
 from newsrank.sources.files import scan_lines, scan_tsv
 from newsrank.sources.tables import read_records
@@ -78,7 +79,7 @@ def test_export_round_trip(spark, scratch, sf01):
         clean = clean.where(F.col(c).isNull() | ~F.col(c).rlike("[\t\n\r]"))
     out = os.path.join(scratch, "export")
     segments.write_segment_files(segments.export_lines(clean), out)
-    assert glob.glob(os.path.join(out, "segment=*.gkg.csv", "part-*"))
+    assert all(os.path.isfile(f) for f in glob.glob(os.path.join(out, "*"))) and os.listdir(out)
     lines = scan_lines(spark, out).withColumn("segment", F.lit("x")).withColumn("line_no", F.lit(0).cast("long"))
     back = accepted_records(split_lines(lines)).select(*RECORD_COLUMNS)
     expect = clean.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in text_cols else F.col(c) for c in RECORD_COLUMNS])
@@ -154,29 +155,74 @@ def test_timestamp_scan_nulls_malformed_stamps(spark, scratch):
     assert got == [None, None, datetime.datetime(2024, 2, 5, 10, 15), None, None, None]
 
 
-def test_upsert_in_place_touches_only_its_buckets(spark, scratch, sf01):
+def test_upsert_in_place_touches_only_its_days(spark, scratch, sf01):
     from newsrank import jobs
 
     table = os.path.join(scratch, "gkg")
-    segments.write_bucketed(read_records(spark, sf01), table, 64)
+    segments.write_by_id_day(read_records(spark, sf01), table)
     segs = spark.read.parquet(os.path.join(sf01, "gkg_segments.parquet"))
-    updates = segments.segment_updates(segs)
-    ids = {r[0] for r in updates.select("GKGRECORDID").collect()}
-    touched = {
-        r[0] for r in updates.select(segments.id_bucket(64).alias("b")).distinct().collect()
-    }
+    touched = {r[0] for r in segments.segment_updates(segs).select(segments.id_day()).distinct().collect()}
     before = _mtimes(table)
-    once = Counter(tuple(r) for r in jobs.upsert_segments_into_gkg(spark, sf01, table=table, buckets=64).collect())
+    once = Counter(tuple(r) for r in jobs.upsert_segments_into_gkg(spark, sf01, table=table).collect())
     after = _mtimes(table)
     for path, t in before.items():
-        bucket = int(path.split("bucket=")[1].split(os.sep)[0])
-        if bucket not in touched:
+        if path.split("id_day=")[1].split(os.sep)[0] not in touched:
             assert after.get(path) == t
-    again = Counter(tuple(r) for r in jobs.upsert_segments_into_gkg(spark, sf01, table=table, buckets=64).collect())
+    again = Counter(tuple(r) for r in jobs.upsert_segments_into_gkg(spark, sf01, table=table).collect())
     assert once == again
     expect = Counter(tuple(r) for r in segments.upsert_segments_into_records(read_records(spark, sf01), segs).collect())
     assert once == expect
-    assert ids <= {r[0] for r in once}
+
+
+def test_upserts_into_a_growing_table_keep_one_row_per_id(spark, scratch):
+    # Made-up records; one of them has no id.
+    table = os.path.join(scratch, "gkg")
+    ids = [f"2024020{1 + i % 3}000000-{i}" for i in range(30)]
+    segments.write_by_id_day(records_df(spark, [record(i, "x", "Old,1") for i in ids]), table)
+    for step in range(3):
+        new = [f"2024020{1 + i % 3}000000-{i}" for i in range(30, 40 + 10 * step)]
+        updates = records_df(spark, [record(i, "x", f"New{step},1") for i in [ids[0], None, *new]])
+        segments.upsert_in_place(spark, table, updates)
+        rows = segments.read_by_id_day(spark, table).select("GKGRECORDID", "AllNames").collect()
+        assert sorted(map(str, [r[0] for r in rows])) == sorted(map(str, [*ids, None, *new]))
+        assert {r[1] for r in rows if r[0] in (ids[0], None)} == {f"New{step},1"}
+
+
+def test_exported_files_are_read_back(spark, scratch, sf01):
+    from newsrank import jobs
+
+    exported = jobs.export_segments_tsv(spark, sf01, scratch)
+    expect = segments.export_lines(read_records(spark, sf01))
+    assert exported.exceptAll(expect).count() == 0 and expect.exceptAll(exported).count() == 0
+    assert scan_lines(spark, scratch, "*.gkg.csv").count() == expect.count()
+    assert not [f for f in os.listdir(scratch) if not f.endswith(".gkg.csv") and not f.startswith(".")]
+
+
+def test_rerun_of_a_day_that_became_empty(spark, scratch):
+    records = records_df(spark, [record("a", "20240201000000", "Ada,1"), record("b", "20240202000000", "Bo,1")])
+    segments.write_day_table(top_names(records), scratch)
+    left = records.where("GKGRECORDID = 'a'")
+    segments.rerun_day(left, scratch, "20240202", top_names)
+    assert [r["name"] for r in segments.read_day_table(spark, scratch).collect()] == ["Ada"]
+
+
+def test_day_filter_reaches_the_scan(spark, scratch, sf01, capsys):
+    plans = []
+    segments.rerun_day(read_records(spark, sf01), scratch, "20240214", lambda r: plans.append(r) or top_names(r))
+    plans[0].explain("formatted")
+    assert "StringStartsWith(DATE,20240214)" in capsys.readouterr().out
+
+
+def test_a_load_that_failed_can_be_repeated(spark, scratch, sf01):
+    segs = spark.read.parquet(os.path.join(sf01, "gkg_segments.parquet"))
+    records, bad, registry = (os.path.join(scratch, n) for n in ("records", "bad", "loaded"))
+    half = segs.where("segment < '20240210'")
+    # The first load breaks off before the registry is written.
+    segments.load_segments(half, records, bad, os.path.join(scratch, "lost"))
+    segments.load_segments(segs, records, bad, registry)
+    segments.load_segments(segs, records, bad, registry, spark.read.parquet(registry))
+    assert segments.loaded_rows(spark, records, registry).count() == segments.segment_ingest(segs).count()
+    assert segments.loaded_rows(spark, bad, registry).count() == segments.bad_line_quarantine(segs).count()
 
 
 def test_quote_rules_can_be_turned_off(spark, scratch):

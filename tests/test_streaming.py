@@ -189,10 +189,34 @@ def test_replayed_upsert_changes_nothing(spark, scratch):
     base = records_df(spark, [record("20150218231545-1", "x", "Old,1"), record("other", "y", "Keep,1")])
     b0, b1 = _batches(spark)
     once, twice = os.path.join(scratch, "once"), os.path.join(scratch, "twice")
-    h1, h2 = sj.upsert_handler(once, base, buckets=4), sj.upsert_handler(twice, base, buckets=4)
+    h1, h2 = sj.upsert_handler(once, base), sj.upsert_handler(twice, base)
     h1(b0, 0)
     h1(b1, 1)
     for b, i in [(b0, 0), (b0, 0), (b1, 1), (b1, 1)]:
         h2(b, i)
     a, b = sj.upserted_table(spark, once, base), sj.upserted_table(spark, twice, base)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize(
+    "make,read",
+    [
+        (sj.ingest_handler, sj.ingested_records),
+        (sj.top_names_handler, sj.current_top_names),
+        (sj.late_dropped_handler, sj.late_dropped_counts),
+    ],
+)
+def test_a_delivery_split_over_two_batches_loses_nothing(spark, scratch, make, read):
+    first, second = _batches(spark)
+    whole, parts = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
+    handler = make(whole)
+    handler(first.union(second), 0)
+    handler = make(parts)
+    rows = first.union(second)
+    arrivals = sorted(r[0] for r in rows.select("arrived_at").distinct().collect())
+    for i, at in enumerate(arrivals):
+        own = rows.where(rows["arrived_at"] == at)
+        handler(own.where("line_no = 1"), 2 * i)
+        handler(own.where("line_no > 1"), 2 * i + 1)
+    a, b = read(spark, whole), read(spark, parts)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
