@@ -193,7 +193,7 @@ def sort_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_within_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, its top ten names sorted by count descending inside the array."""
-    return names.top_lists(names.top_names(_records(spark, tables_dir)))
+    return names.top_lists(names.top_names(_records(spark, tables_dir)), out="names")
 
 
 def topk_exact(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
