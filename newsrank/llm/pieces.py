@@ -120,7 +120,8 @@ class PieceModel:
     dummy_prefix: bool = True
     trim_spaces: bool = False
 
-    CHARS_AT_ONCE = 1 << 18
+    TEXT_AT_ONCE = 1 << 21
+    CHARS_AT_ONCE = 1 << 17
 
     @classmethod
     def parse(cls, data: bytes) -> PieceModel:
@@ -149,9 +150,6 @@ class PieceModel:
                 scores[i] = float(-np.log(rank * total))
         return cls(pieces, scores, kinds, prefix, trim)
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k in self.__dataclass_fields__}
-
     @cached_property
     def trie(self) -> DoubleArray:
         used = [i for i, k in enumerate(self.kinds) if k in (NORMAL, USER_DEFINED)]
@@ -242,8 +240,19 @@ class PieceModel:
         return (MARK if self.dummy_prefix else "") + text.replace(" ", MARK) if text else ""
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """Piece identifiers of each text.  A stretch that occurs several times
-        is worked out once."""
+        """Piece identifiers of each text, working on about ``TEXT_AT_ONCE``
+        characters of texts at a time."""
+        out, part, held = [], [], 0
+        for text in texts:
+            part.append(text)
+            held += len(text or "")
+            if held > self.TEXT_AT_ONCE:
+                out += self._encode(part)
+                part, held = [], 0
+        return out + self._encode(part)
+
+    def _encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """A stretch that occurs several times is worked out once."""
         places: dict[str, int] = {}
         order = []
         for text in texts:
@@ -290,6 +299,7 @@ def read_model(path: str) -> PieceModel:
 
 def encoded(text: str | Column, model: PieceModel) -> Column:
     """Piece identifiers of a text column; none for NULL and empty texts."""
+    model.trie  # built once here, and sent to the tasks with the model
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
