@@ -158,6 +158,11 @@ def top_names_by_language(spark: SparkSession, tables_dir: str, k: int = DEFAULT
     return names.top_names_by_language(read_records(spark, tables_dir), k)
 
 
+def top_names_by_theme(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Daily top names per theme, to see who drives each topic; ties kept."""
+    return names.top_names_by_theme(read_records(spark, tables_dir), k)
+
+
 def top_persons_daily(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Daily top persons of ``V2Persons``, ties kept."""
     return names.top_field_names(read_records(spark, tables_dir), "V2Persons", "person", k)

@@ -313,6 +313,18 @@ def top_names_by_language(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return top_with_ties(count_items(m, ["language", "day", "name"]), ["language", "day"], "count", k)
 
 
+def top_names_by_theme(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Daily top names per theme of their articles, ties kept.
+
+    A mention counts once for each distinct theme of its article.
+    """
+    themes = F.array_distinct(F.filter(F.split("Themes", ";", -1), lambda t: t != ""))
+    themed = records.withColumn("themes_of_row", themes).where(F.size("themes_of_row") > 0)
+    m = mentions(themed, keep=["themes_of_row"])
+    per_theme = m.select(F.explode("themes_of_row").alias("theme"), "day", "name")
+    return top_with_ties(count_items(per_theme, ["theme", "day", "name"]), ["theme", "day"], "count", k)
+
+
 def _field_pieces(records: DataFrame, field: str) -> DataFrame:
     pieces = records.select(day_prefix("DATE").alias("day"), F.explode(F.split(F.col(field), ";", -1)).alias("piece"))
     return pieces.where(F.col("piece") != "")
