@@ -45,7 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as subword pieces."""
-    return pieces.tokenize(docs, jobs.piece_model()).select("doc_id", "source", "lang", "n_pieces", "pieces")
+    texts = docs.select("doc_id", "source", "lang", "text")
+    return pieces.tokenize(texts, jobs.piece_model()).select("doc_id", "source", "lang", "n_pieces", "pieces")
 
 
 STAGES = [

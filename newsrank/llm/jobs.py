@@ -42,9 +42,9 @@ def piece_model(path: str | None = None) -> pieces.PieceModel:
 
 def encode_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Each document as pieces, and whether decoding them gives its text back."""
-    loaded = piece_model(model)
-    docs = pieces.tokenize(_table(spark, folder, "documents").select("doc_id", "text"), loaded)
-    same = F.coalesce(pieces.decoded("pieces", loaded) == F.coalesce("text", F.lit("")), F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = pieces.tokenize(docs, piece_model(model), back="back")
+    same = F.col("back") == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", "n_pieces", "pieces", same.alias("round_trip"))
 
 

@@ -17,13 +17,17 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 MERGES = 2  # the model type whose scores are merge ranks
 UNKNOWN_PENALTY = 10.0
+TEXT_AT_ONCE = 1 << 21
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -120,8 +124,7 @@ class PieceModel:
     dummy_prefix: bool = True
     trim_spaces: bool = False
 
-    TEXT_AT_ONCE = 1 << 21
-    CHARS_AT_ONCE = 1 << 17
+    CHARS_AT_ONCE = 1 << 16
 
     @classmethod
     def parse(cls, data: bytes) -> PieceModel:
@@ -240,19 +243,8 @@ class PieceModel:
         return (MARK if self.dummy_prefix else "") + text.replace(" ", MARK) if text else ""
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """Piece identifiers of each text, working on about ``TEXT_AT_ONCE``
-        characters of texts at a time."""
-        out, part, held = [], [], 0
-        for text in texts:
-            part.append(text)
-            held += len(text or "")
-            if held > self.TEXT_AT_ONCE:
-                out += self._encode(part)
-                part, held = [], 0
-        return out + self._encode(part)
-
-    def _encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """A stretch that occurs several times is worked out once."""
+        """Piece identifiers of each text.  A stretch that occurs several times
+        is worked out once."""
         places: dict[str, int] = {}
         order = []
         for text in texts:
@@ -297,17 +289,6 @@ def read_model(path: str) -> PieceModel:
         return PieceModel.parse(file.read())
 
 
-def encoded(text: str | Column, model: PieceModel) -> Column:
-    """Piece identifiers of a text column; none for NULL and empty texts."""
-    model.trie  # built once here, and sent to the tasks with the model
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.encode(texts.tolist()), dtype=object)
-
-    return encode(text)
-
-
 def decoded(ids: str | Column, model: PieceModel) -> Column:
     """The text that piece identifiers stand for; NULL for NULL.
 
@@ -322,6 +303,38 @@ def decoded(ids: str | Column, model: PieceModel) -> Column:
     return decode(ids)
 
 
-def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """``docs`` with the columns ``pieces`` and ``n_pieces`` added (replacing such columns)."""
-    return docs.withColumn("pieces", encoded(text, model)).withColumn("n_pieces", F.size("pieces").cast("bigint"))
+def _parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``TEXT_AT_ONCE`` bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype="int64") // TEXT_AT_ONCE
+    cuts = [0, *(np.nonzero(np.diff(part))[0] + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield batch.slice(a, b - a)
+
+
+def tokenize(docs: DataFrame, model: PieceModel, text: str = "text", back: str | None = None) -> DataFrame:
+    """``docs`` with the columns ``pieces`` and ``n_pieces`` added (replacing
+    such columns); no pieces for NULL and empty texts.
+
+    ``back`` names a further column for the text decoded from the pieces.  The
+    rows go through Python in small slices, as the pieces of a whole batch of
+    long texts take several times the memory of the texts.
+    """
+    new = {"pieces": ArrayType(IntegerType()), "n_pieces": LongType()} | ({back: StringType()} if back else {})
+    kept = docs.drop(*new).schema
+    names = kept.names
+    schema = StructType([*kept.fields, *(StructField(n, t) for n, t in new.items())])
+    model.trie  # built once here, and sent to the tasks with the model
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch, text):
+                ids = model.encode(part[text].to_pylist())
+                counts = np.fromiter(map(len, ids), "int64", len(ids))
+                ends = np.cumsum(np.append(0, counts)).astype("int32")
+                columns = [pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, "int32"), *ids])), pa.array(counts)]
+                if back:
+                    columns.append(pa.array([model.decode(i.tolist()) for i in ids], "string"))
+                yield pa.RecordBatch.from_arrays([part[c] for c in names] + columns, names=schema.names)
+
+    return docs.mapInArrow(encode, schema)
