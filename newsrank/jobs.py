@@ -321,6 +321,11 @@ def unknown_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unknown_sources(read_records(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+def feed_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages of the feed: runs of quarter-hourly batches that never arrived."""
+    return quality.feed_gaps(read_segments(spark, tables_dir))
+
+
 def gkg_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs, empties and distinct values of every record column."""
     return quality.column_profile(read_records(spark, tables_dir))
