@@ -23,13 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    # An id may have several rows; one of them stays.
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    first = docs.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(order))
-    return first.where("_row = 1").select(docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest
+    id, then the smallest text hash; documents without an id come last."""
+    # Ids may be missing or used for several texts, so rows go by a key of their own.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+    marked = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(marked, key="_row")
+    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    # Rows with the same id and text are copies; one of them stays.
+    order = Window.partitionBy("_row").orderBy(F.xxhash64(*docs.columns))
+    first = marked.join(kept, "_row", "left_semi").withColumn("_place", F.row_number().over(order))
+    return first.where("_place = 1").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +44,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their weights."""
-    return mixing.repeated(mixing.mix(docs)).select(docs.columns)
+    # Documents without an id are drawn one by one, not all alike.
+    drawn = docs.withColumn("_draw_key", F.coalesce("doc_id", F.xxhash64("text")))
+    return mixing.repeated(mixing.mix(drawn, key="_draw_key")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
