@@ -6,7 +6,8 @@ stand next to each other, and a search in the array takes the place of walking
 down a tree.  A query first goes down to the longest prefix that any tree
 shares with it.  From there it goes up in all trees at the same time, one bit
 after the other, until the ranges of that prefix length hold enough
-candidates.  The candidates are ranked by their cosine.
+candidates: distinct vectors other than the query, however many trees name them
+and however many copies they have.  The candidates are ranked by their cosine.
 
 The indexed vectors are dealt to blocks, each with a forest of its own, and
 every query visits every block; only the best of each block are shuffled.
@@ -27,23 +28,27 @@ from newsrank.session import stored
 TREES = 64
 BITS = 32
 REACH = 0.6
+LEAST = 1000
 BLOCK = 8192
 QUERIES_AT_ONCE = 20_000
 
 
 class PrefixForest:
-    """Sorted hash strings of one block of vectors.
+    """Sorted hash strings of the distinct vectors of one block.
 
-    ``reach`` sets when a query stops going up: once its ranges over all trees
-    hold ``reach`` times as many entries as the block has vectors.
+    A query stops going up once it has found ``reach`` times as many distinct
+    other vectors as the block has, and at least ``LEAST``; smaller blocks are
+    compared whole.
     """
 
     def __init__(self, vectors: np.ndarray, trees: int = TREES, reach: float = REACH, seed: int = 11):
         self.vectors = vectors
         self.norms = np.sqrt(np.einsum("nd,nd->n", vectors, vectors))
+        rows = np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+        _, first, self.distinct = np.unique(rows, return_index=True, return_inverse=True)
         self.planes = np.random.default_rng(seed).normal(size=(trees, vectors.shape[1], BITS))
-        self.reach = reach * len(vectors)
-        strings = self.strings(vectors)
+        self.enough = min(len(first), max(LEAST, int(np.ceil(reach * len(first)))) + 1)
+        strings = self.strings(vectors[first])
         self.order = np.argsort(strings, axis=1, kind="stable")
         self.sorted = np.take_along_axis(strings, self.order, axis=1)
 
@@ -51,33 +56,35 @@ class PrefixForest:
         weight = 1 << np.arange(BITS)[::-1]
         return np.stack([((vectors @ plane) > 0) @ weight for plane in self.planes])
 
-    def ranges(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and last position in each tree, shape ``(trees, queries)``."""
+    def candidates(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's number and which distinct vectors it finds, the query
+        itself included; in the order in which they have found enough."""
         strings = self.strings(queries)
-        low, high = np.zeros_like(strings), np.zeros_like(strings)
         climbing = np.arange(len(queries))
         for dropped in range(BITS + 1):
             prefix = strings[:, climbing] >> dropped << dropped
-            for t, tree in enumerate(self.sorted):
-                low[t, climbing] = np.searchsorted(tree, prefix[t])
-                high[t, climbing] = np.searchsorted(tree, prefix[t] + (1 << dropped))
-            held = (high[:, climbing] - low[:, climbing]).sum(axis=0)
-            climbing = climbing[held < self.reach]
+            low = np.stack([np.searchsorted(tree, p) for tree, p in zip(self.sorted, prefix, strict=True)])
+            high = np.stack([np.searchsorted(tree, p + (1 << dropped)) for tree, p in zip(self.sorted, prefix, strict=True)])
+            # The ranges hold no more distinct vectors than entries.
+            done = (high - low).sum(axis=0) >= self.enough
+            for q in np.nonzero(done)[0]:
+                seen = np.zeros(self.order.shape[1], bool)
+                for tree, a, b in zip(self.order, low[:, q], high[:, q], strict=True):
+                    seen[tree[a:b]] = True
+                done[q] = np.count_nonzero(seen) >= self.enough
+                if done[q]:
+                    yield climbing[q], seen
+            climbing = climbing[~done]
             if not len(climbing):
                 break
-        return low, high
 
-    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query its candidates' positions and cosines."""
-        low, high = self.ranges(queries)
+    def search(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's number and its candidates' positions and cosines."""
         norms = np.sqrt(np.einsum("nd,nd->n", queries, queries))
-        for q, query in enumerate(queries):
-            seen = np.zeros(len(self.vectors), bool)
-            for tree, a, b in zip(self.order, low[:, q], high[:, q], strict=True):
-                seen[tree[a:b]] = True
-            found = np.nonzero(seen)[0]
+        for q, seen in self.candidates(queries):
+            found = np.nonzero(seen[self.distinct])[0]
             # Row by row, so that equal vectors get exactly equal scores.
-            yield found, np.einsum("nd,d->n", self.vectors[found], query) / (self.norms[found] * norms[q])
+            yield q, found, np.einsum("nd,d->n", self.vectors[found], queries[q]) / (self.norms[found] * norms[q])
 
 
 def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -118,7 +125,8 @@ def nearest(
                 keys = block["key"].to_numpy()
                 forest = PrefixForest(np.stack(block["vector"].to_numpy()), trees, reach)
                 best = []
-                for query, (found, score) in zip(ids, forest.search(points), strict=True):
+                for q, found, score in forest.search(points):
+                    query = ids[q]
                     other = keys[found] != query
                     found, score = found[other], score[other]
                     top = _top(keys[found], score, k)

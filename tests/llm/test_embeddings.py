@@ -68,3 +68,17 @@ def test_few_rows_and_ties(spark):
     got = nearest(frame, F.col("vec_id") == 1).select("rank", "vec_id").collect()
     assert sorted(got) == [(1, 2), (2, 3), (3, 0)]
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_small_tables_are_compared_whole(spark):
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(100, 24)).astype("f4")
+    base[60:] = base[7]  # copies of one vector do not stand in for others
+    frame = spark.createDataFrame([(i, v.tolist(), 0, "", "") for i, v in enumerate(base)], SCHEMA)
+    unit = base.astype("f8") / np.linalg.norm(base.astype("f8"), axis=1)[:, None]
+    asked = [0, 20, 40]
+    got = nearest(frame, F.col("vec_id").isin(asked)).orderBy("query_id", "rank").collect()
+    for q in asked:
+        cosine = np.round(unit @ unit[q], 12)
+        best = [i for i in np.lexsort((np.arange(100), -cosine)) if i != q][:5]
+        assert [r["vec_id"] for r in got if r["query_id"] == q] == best
