@@ -1,7 +1,9 @@
 """Recognise licences in texts by their sentences.
 
-A text is cut into sentences, each is normalised (lower case, one space for
-anything but letters and digits) and looked up among known licence sentences.
+A text is normalised (lower case, one space for anything but letters and
+digits) with a bar wherever a sentence may end, and known licence sentences are
+looked up from bar to bar.  Bars inside a known sentence do not matter, so it is
+found however its lines are wrapped, indented or commented out.
 The identifiers found, in text order, are then matched against ordered rules:
 the first rule whose sequence occurs takes its sentences, and later rules see
 what is left.  So a full licence text is reported once, and its parts are not
@@ -12,6 +14,8 @@ It runs as Spark SQL expressions inside the scan, without a shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,18 +69,24 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-# Every known sentence holds one of these, so texts and sentences without them
-# need no lookup.
+# Every known sentence holds one of these, so texts without them need no lookup.
 CUES = ["licens", "permi", "software", "redistribution", "endorse"]
 
-# A sentence ends at its closing mark before white space, at an empty line, and
-# at a line that starts with a capital, digit or comment mark unless the line
-# before it ends in a capital or comma (a wrapped clause).
-SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n|(?<![\p{Lu},])\n(?=[\p{Lu}\p{N}*#/(])"
+# A sentence may end at its closing mark before white space, at a line without
+# letters and digits, and before a line that starts with a capital, digit, comment
+# mark or bracket.
+SENTENCE_END = r"""[.!?:]["')\]]*\s+|\n[^\p{L}\p{N}\n]*(?=[\p{Lu}\p{N}\n])|\n(?=[*#/(])"""
+GAP = "[ |]+"
+
+
+def _pattern(wording: str) -> str:
+    """Regular expression for a wording in a normalised text."""
+    return GAP.join(re.findall(r"[^\W_]+", wording.lower()))
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _normalised(text: Column) -> Column:
+    marked = F.concat(F.lit("|"), F.regexp_replace(text, SENTENCE_END, "|"), F.lit("|"))
+    return F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]+", " ")
 
 
 def _has_cue(text: Column) -> Column:
@@ -86,10 +96,12 @@ def _has_cue(text: Column) -> Column:
 def licence_sentences(text: str | Column) -> Column:
     """Identifiers of the known sentences of a text, in text order."""
     text = F.col(text) if isinstance(text, str) else text
-    known = F.create_map(*(x for name, wording in SENTENCES.items() for x in (_normalised(F.lit(wording)), F.lit(name))))
-    cued = F.filter(F.split(text, SENTENCE_END), _has_cue)
-    found = F.transform(cued, lambda s: F.try_element_at(known, _normalised(s)))
-    return F.when(_has_cue(text), F.filter(found, lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
+    patterns = {name: _pattern(wording) for name, wording in SENTENCES.items()}
+    # Longer wordings first, as a shorter one may be their beginning.
+    any_known = "|".join(sorted(patterns.values(), key=len, reverse=True))
+    found = F.regexp_extract_all(_normalised(text), F.lit(rf"\| ?({any_known})(?= ?\|)"), F.lit(1))
+    named = F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in patterns.items())))
+    return F.when(_has_cue(text), named).otherwise(F.array().cast("array<string>"))
 
 
 def matched_rules(sentences: Column) -> Column:
