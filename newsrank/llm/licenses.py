@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Identifier and wording of each known sentence, from the public licence texts.
+# <name> stands for one to twelve words, such as a holder's or a program's name.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -29,12 +30,29 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse": "Neither the name of <name> nor the names of <name> may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse-author": "The name of <name> may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse-names": "The names of <name> may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "apache-2-text": "Apache License Version 2.0, January 2004",
+    "apache-2-text-link": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     "apache-2": "Licensed under the Apache License, Version 2.0.",
     "apache-2-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "gpl-3": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-    "gpl-3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-2-or-later": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    "gpl-3-or-later": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-2-or-later": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    "lgpl-2.1-or-later": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-or-later": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-3-or-later": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-2-only": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "gpl-3-only": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License version 3 as published by the Free Software Foundation.",
+    "gpl-2-text": "GNU General Public License Version 2, June 1991",
+    "gpl-3-text": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2-text": "GNU Library General Public License Version 2, June 1991",
+    "lgpl-2.1-text": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl-3-text": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl-3-text": "GNU Affero General Public License Version 3, 19 November 2007",
+    "mpl-2-text": "Mozilla Public License Version 2.0",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "mit-name": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
@@ -43,6 +61,17 @@ SENTENCES = {
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
     "cc-by-4-long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-sa-4-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc0-waiver": "To the extent possible under law, <name> has waived all copyright and related or neighboring rights to <name>.",
+    "cc0-text": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of authorship and/or a database (each, a \"Work\").",
+    "epl-1": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at <name>",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at <name>",
+    "epl-2-long": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution, and is available at <name>",
+    "epl-1-text": "Eclipse Public License - v 1.0",
+    "epl-2-text": "Eclipse Public License - v 2.0",
+    "boost": "Distributed under the Boost Software License, Version 1.0.",
+    "boost-text": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
@@ -52,13 +81,36 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse-author"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-header"]),
+    ("Apache-2.0", ["apache-2-text"]),
+    ("Apache-2.0", ["apache-2-text-link"]),
     ("Apache-2.0", ["apache-2"]),
+    # A full text ends with a notice as an example, which is no choice of version.
+    ("AGPL-3.0-only", ["agpl-3-text", "agpl-3-or-later"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-text", "lgpl-2.1-or-later"]),
+    ("LGPL-2.0-only", ["lgpl-2-text", "lgpl-2-or-later"]),
+    ("GPL-3.0-only", ["gpl-3-text", "gpl-3-or-later"]),
+    ("GPL-2.0-only", ["gpl-2-text", "gpl-2-or-later"]),
+    ("AGPL-3.0-only", ["agpl-3-text"]),
+    ("LGPL-3.0-only", ["lgpl-3-text"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-text"]),
+    ("LGPL-2.0-only", ["lgpl-2-text"]),
+    ("GPL-3.0-only", ["gpl-3-text"]),
+    ("GPL-2.0-only", ["gpl-2-text"]),
+    ("AGPL-3.0-or-later", ["agpl-3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-or-later"]),
+    ("LGPL-2.0-or-later", ["lgpl-2-or-later"]),
     ("GPL-3.0-or-later", ["gpl-3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-or-later"]),
+    ("GPL-3.0-only", ["gpl-3-only"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
     ("GPL-3.0-only", ["gpl-3"]),
     ("MPL-2.0", ["mpl-2"]),
+    ("MPL-2.0", ["mpl-2-text"]),
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-licensed"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
@@ -66,22 +118,37 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-long"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-4.0", ["cc-by-4-long"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-text"]),
+    ("EPL-1.0", ["epl-1"]),
+    ("EPL-1.0", ["epl-1-text"]),
+    ("EPL-2.0", ["epl-2"]),
+    ("EPL-2.0", ["epl-2-long"]),
+    ("EPL-2.0", ["epl-2-text"]),
+    ("BSL-1.0", ["boost-text", "boost-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("BSL-1.0", ["boost"]),
+    ("Zlib", ["zlib-grant"]),
     ("Unlicense", ["unlicense"]),
 ]
 
 # Every known sentence holds one of these, so texts without them need no lookup.
-CUES = ["licens", "permi", "software", "redistribution", "endorse"]
+CUES = ["licens", "permi", "software", "redistribution", "endorse", "waived", "jurisdictions"]
 
 # A sentence may end at its closing mark before white space, at a line without
 # letters and digits, and before a line that starts with a capital, digit, comment
 # mark or bracket.
 SENTENCE_END = r"""[.!?:]["')\]]*\s+|\n[^\p{L}\p{N}\n]*(?=[\p{Lu}\p{N}\n])|\n(?=[*#/(])"""
 GAP = "[ |]+"
+NAME = rf"[\p{{L}}\p{{N}}]+(?:{GAP}[\p{{L}}\p{{N}}]+){{0,11}}?"
 
 
 def _pattern(wording: str) -> str:
     """Regular expression for a wording in a normalised text."""
-    return GAP.join(re.findall(r"[^\W_]+", wording.lower()))
+    parts = re.findall(r"<name>|[^\W_]+", wording.lower())
+    # A name at the start begins with its sentence, so no bar stands in it.
+    first = NAME.replace(GAP, " ") if parts[0] == "<name>" else parts[0]
+    return GAP.join([first, *(NAME if part == "<name>" else part for part in parts[1:])])
 
 
 def _normalised(text: Column) -> Column:
