@@ -8,7 +8,10 @@ Repeats are found with suffix trees that are split by prefix.  The suffixes are
 dealt to groups by a short word sequence that they have near their start (the
 one with the smallest hash in the window), so equal windows always share a
 group, and neighbouring suffixes mostly go together and can be sent as one
-stretch of text.  Each task grows the tree of its group from the root: the
+stretch of text.  Where a sequence would draw more windows than a task should
+hold, its windows are dealt by a longer sequence instead, and at last by all their
+words; a first pass over the texts finds these common sequences from a sample of
+the windows.  Each task grows the tree of its group from the root: the
 suffixes are split by their next words, branches with a single suffix are
 dropped at once, and the nodes that reach the depth of a whole window are the
 repeats.
@@ -31,7 +34,9 @@ from pyspark.sql import functions as F
 from newsrank.llm.text import coded_words, words
 
 WINDOW = 20
-SEED_WORDS = 3
+SEED_WORDS = (3, 8, WINDOW)
+SEED_LIMIT = 1 << 20
+SAMPLED = 256
 STEP = 4
 BATCH_BYTES = 8 << 20
 
@@ -49,10 +54,10 @@ def mixed(codes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def seeds(codes: np.ndarray) -> np.ndarray:
-    """For each window, the smallest code of its short word sequences."""
-    low, width = mixed(codes, SEED_WORDS), 1
-    want = WINDOW - SEED_WORDS + 1
+def smallest(codes: np.ndarray, words: int) -> np.ndarray:
+    """For each window, the smallest code of its sequences of ``words`` words."""
+    low, width = mixed(codes, words), 1
+    want = WINDOW - words + 1
     while width < want:
         step = min(width, want - width)
         low = np.minimum(low[: len(low) - step], low[step:])
@@ -60,10 +65,41 @@ def seeds(codes: np.ndarray) -> np.ndarray:
     return low
 
 
-def stretches(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seeds(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each window, the smallest code of its short word sequences, or of longer
+    ones where that is among the sorted codes ``common``."""
+    low = smallest(codes, SEED_WORDS[0])
+    for words in SEED_WORDS[1:]:
+        if not len(common):
+            break
+        at = np.minimum(np.searchsorted(common, low), len(common) - 1)
+        crowded = np.nonzero(common[at] == low)[0]
+        if len(crowded):
+            low[crowded] = smallest(codes, words)[crowded]
+    return low
+
+
+def sample_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Seeds of every ``SAMPLED``-th window, and how many of these have them."""
+    for rows in _parts(batches):
+        codes = coded_words(b" ".join(t.encode("utf-8", "replace") for t in rows["text"]))[2]
+        for words in SEED_WORDS[:-1]:
+            seed, windows = np.unique(smallest(codes, words)[::SAMPLED], return_counts=True)
+            yield pd.DataFrame({"seed": seed.view("int64"), "windows": windows})
+
+
+def common_seeds(texts: DataFrame, limit: int) -> np.ndarray:
+    """Sorted codes of the sequences that draw more than about ``limit`` windows.
+    There are at most two for every ``limit`` windows of the corpus."""
+    counts = texts.mapInPandas(sample_seeds, "seed bigint, windows bigint").groupBy("seed").agg(F.sum("windows").alias("windows"))
+    found = counts.where(F.col("windows") * SAMPLED > limit).select("seed").toPandas()
+    return np.sort(found["seed"].to_numpy("int64").view("u8"))
+
+
+def stretches(codes: np.ndarray, ends: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``first, windows, seed`` of each run of neighbouring windows with the
     same seed inside one document; ``ends`` are the documents' ends in ``codes``."""
-    low = seeds(codes)
+    low = seeds(codes, common)
     if not len(low):
         return np.zeros(0, "int64"), np.zeros(0, "int64"), low
     inside = np.zeros(len(low) + 1, bool)
@@ -123,8 +159,9 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows
 
 
-def send(buckets: int):
-    """Deal each document's stretches to ``buckets`` groups."""
+def send(buckets: int, common: np.ndarray):
+    """Deal each document's stretches to ``buckets`` groups; the sequences in
+    ``common`` do not decide."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=3)
@@ -134,7 +171,7 @@ def send(buckets: int):
             starts, stops, codes = coded_words(joined)
             ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
             sizes = np.diff(ends, prepend=0)
-            first, windows, seed = stretches(codes, ends)
+            first, windows, seed = stretches(codes, ends, common)
             if not len(first):
                 continue
             spans = zip(starts[first].tolist(), stops[first + windows + WINDOW - 2].tolist(), strict=True)
@@ -228,14 +265,15 @@ def kept_text(text: str | Column, repeats: str | Column) -> Column:
     return cut(text, repeats)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", groups_per_partition: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", groups_per_partition: int = 4, seed_limit: int = SEED_LIMIT) -> DataFrame:
     """``key, n_words, n_removed, kept`` per document.
 
     NULL and empty texts have no words.  Rows with the same key and text are one
     document and stay alike; of rows with the same key and other texts, the one
     with the smaller text hash counts as earlier.  Rows with a NULL key come last.
     The shuffle partitions set how many groups there are and so the memory a task
-    needs.
+    needs; ``seed_limit`` is about how many windows one word sequence may bring to
+    a group.
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -245,7 +283,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", gro
         F.xxhash64(text).alias("version"),
         F.col(text).alias("text"),
     )
-    sent = own.select("doc", "version", "text").mapInPandas(send(groups_per_partition * partitions), SENT)
+    texts = own.select("doc", "version", "text")
+    sent = texts.mapInPandas(send(groups_per_partition * partitions, common_seeds(texts, seed_limit)), SENT)
     found = sent.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInPandas(find, FOUND)
     repeats = found.groupBy("doc", "version").agg(F.collect_list(F.struct("at", "windows")).alias("repeats"))
     cut = own.join(repeats, ["doc", "version"], "left").select("key", kept_text("text", "repeats").alias("cut"))

@@ -1,6 +1,9 @@
 import hashlib
 
-from newsrank.llm.substrings import WINDOW, remove_repeats
+import numpy as np
+
+from newsrank.llm.substrings import WINDOW, common_seeds, mixed, remove_repeats, seeds
+from newsrank.llm.text import coded_words
 
 
 def expected(rows: list[tuple]) -> dict:
@@ -32,3 +35,25 @@ def test_same_words_removed_as_by_brute_force(odd_docs, odd_rows):
 def test_rows_without_id_and_empty_tables(odd_docs, odd_rows, no_docs):
     assert remove_repeats(odd_docs).count() == len(odd_rows)
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_a_common_phrase_does_not_gather_its_windows(spark):
+    # Made-up texts: one phrase among different words, and a passage that returns.
+    rng = np.random.default_rng(5)
+    passage = " ".join(f"p{k}" for k in range(30))
+    # The phrase with the smallest code draws every window that it stands in.
+    phrase = min((["very", "common", f"phrase{k}"] for k in range(2000)), key=lambda p: mixed(coded_words(" ".join(p).encode())[2], 3)[0])
+    rows = []
+    for i in range(3000):
+        own = [f"w{n}" for n in rng.integers(0, 10**9, 40)]
+        own[20:20] = phrase
+        rows.append((i, " ".join(own) + (" " + passage if i % 100 == 0 else "")))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    texts = frame.selectExpr("doc_id as doc", "0L as version", "text")
+    codes = coded_words(" ".join(t for _, t in rows).encode())[2]
+    most = [np.unique(seeds(codes, c), return_counts=True)[1].max() for c in (np.zeros(0, "u8"), common_seeds(texts, 2000))]
+    assert most[0] > 40_000 and most[1] < 2000
+    expect = expected(rows)
+    for limit in (0, 2000):
+        for r in remove_repeats(frame, seed_limit=limit).collect():
+            assert (r["n_words"], r["n_removed"], hashlib.sha256(r["kept"].encode()).hexdigest()) == expect[r["doc_id"]]
