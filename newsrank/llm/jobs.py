@@ -1,8 +1,8 @@
 """The corpus operators over a folder of tables.
 
 ``documents`` (``doc_id, text, source``), ``labels`` (``doc_id, quality,
-toxic``) and ``embeddings`` (``vec_id, embedding``) are read as
-``<folder>/<name>.parquet``.
+toxic``), ``benchmark`` (``item_id, text``) and ``embeddings`` (``vec_id,
+embedding``) are read as ``<folder>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.llm import embeddings, licenses, mixing, neighbours, pieces, secrets, sharding, simhash, substrings, toxicity
+from newsrank.llm import decontamination, embeddings, licenses, mixing, neighbours, pieces, secrets, sharding, simhash, substrings, toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -112,3 +112,17 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability and verdict for each category and document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return toxicity.with_toxicity(docs, toxicity_chain(docs, _table(spark, folder, "labels"))).drop("text")
+
+
+def find_test_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in the test items of ``benchmark``."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hits = F.size("hits").cast("bigint")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hits.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (hits > 0).alias("contaminated"),
+    )

@@ -3,6 +3,8 @@ the control characters 9 to 13."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,19 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def slices(texts: list[str | None], size: int = 4 << 20) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``size`` characters each."""
+    held, total = [], 0
+    for text in texts:
+        held.append(text)
+        total += len(text or "")
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 _GAP = np.isin(np.arange(256), [32, *range(9, 14)])
 # A random 64-bit value for each byte, 0 for the characters between words.
 _BYTE = np.where(_GAP, 0, np.random.default_rng(20).integers(0, 2**64, 256, dtype="u8"))
