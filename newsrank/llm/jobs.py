@@ -13,7 +13,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.llm import decontamination, embeddings, licenses, mixing, neighbours, pieces, secrets, sharding, simhash, substrings, toxicity
+from newsrank.llm import decontamination, embeddings, licenses, mixing, neighbours, pieces, runs, secrets, sharding, simhash, spelling, substrings, toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -126,3 +126,30 @@ def find_test_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (hits > 0).alias("contaminated"),
     )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How much of each document repeats with a short period: its number of runs, the
+    run with the most repetitions, and digests of all runs and of the text without
+    the repetitions."""
+    found = docs.select("doc_id", runs.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    # The quotients of equal fractions are equal, and those of others differ in texts of less than 90 million words.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"]))
+    top = F.array_max(ranked)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("top.col2")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.col3")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.col3")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The frequent words of the documents with the more frequent forms that they are
+    probably misspellings of."""
+    return spelling.group_variants(spelling.count_words(docs))
