@@ -151,7 +151,8 @@ def runs_of(sequence: np.ndarray) -> np.ndarray:
     # Above the last level but one no stretch returns.
     for level in range(BLOCK.bit_length() - 1, len(suffixes.ranks) - 1):
         for at, period in _candidates(suffixes, tree, level):
-            at, period = at[period > 0], period[period > 0]
+            possible = (period > 0) & (at + period < len(sequence))
+            at, period = at[possible], period[possible]
             start = at - suffixes.back(at, at + period)
             end = at + period + suffixes.ahead(at, at + period)
             long = end - start >= np.maximum(LEAST, TIMES * period)
