@@ -215,7 +215,7 @@ def periodic_runs(text: str | Column) -> Column:
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for part in slices(texts.tolist(), 2 << 20):
+        for part in slices(texts.tolist(), 1 << 20):
             for own, runs in find_runs(part):
                 listed = [{"start": a, "length": b - a, "period": p} for a, b, p in runs.tolist()]
                 rows.append((len(own), listed, collapsed(own, runs)))
