@@ -14,9 +14,8 @@ so that few different words look alike in symbols at any size.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -29,8 +28,7 @@ LEAST_LETTERS = 5
 LEAST_COUNT = 3
 RATIO = 2
 
-LETTERS = re.compile(f"[a-zA-ZÀ-ÿ]{{{LEAST_LETTERS},}}")
-HELD = 500_000
+LETTERS = f"[a-zA-ZÀ-ÿ]{{{LEAST_LETTERS},}}"
 ENTRIES_AT_ONCE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
@@ -42,21 +40,11 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n``: words of at least ``LEAST_LETTERS`` letters (a to z and U+00C0
     to U+00FF, A to Z lower-cased) that occur at least ``LEAST_COUNT`` times in all
     texts together.  NULL texts have none."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                # Lower-casing bytes leaves letters beyond ASCII alone.
-                held.update(LETTERS.findall(text.encode("utf-8", "replace").lower().decode()))
-                if len(held) >= HELD:
-                    yield pd.DataFrame(held.items(), columns=["word", "n"])
-                    held.clear()
-        yield pd.DataFrame(held.items(), columns=["word", "n"])
-
-    texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
-    counts = texts.mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= LEAST_COUNT)
+    found = docs.select(F.explode(F.regexp_extract_all(text, F.lit(LETTERS), 0)).alias("word"))
+    # Counted as written first, so that only distinct words are lower-cased.
+    counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    lower = F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")
+    return counts.groupBy(lower).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
 def symbols(length: int, vocabulary: int) -> int:
@@ -74,36 +62,39 @@ class Reduced:
         self.vocabulary = vocabulary
         self.letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).astype("u8")
         self.length = self.letters.shape[1]
-        self.powers = np.cumprod(np.full(self.length + 1, _BASE, "u8"))
+        self.powers = np.cumprod(np.full(self.length, _BASE, "u8"))
 
     def _sums(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's terms and their sums before each place, in the symbols of words
-        of ``length`` letters, and the values of those symbols."""
+        """Each word's symbols, in those of words of ``length`` letters, the sums of
+        their terms before each place, and the values of the symbols."""
         count = symbols(length, self.vocabulary)
         values = _VALUES[np.arange(count) % len(_VALUES)] + np.uint64(length)
-        symbol = (self.letters * np.uint64(_BASE) >> np.uint64(32)) % np.uint64(count)
-        terms = values[symbol.astype("int64")] * self.powers[:-1]
-        before = np.zeros((len(terms), self.length + 1), "u8")
-        np.cumsum(terms, axis=1, out=before[:, 1:])
-        return terms, before, values
+        symbol = ((self.letters * np.uint64(_BASE) >> np.uint64(32)) % np.uint64(count)).astype("int64")
+        before = np.zeros((len(symbol), self.length + 1), "u8")
+        np.cumsum(values[symbol] * self.powers, axis=1, out=before[:, 1:])
+        return symbol, before, values
 
     def codes(self) -> np.ndarray:
         """The code of each word."""
         return self._sums(self.length)[1][:, -1]
 
-    def edits(self) -> np.ndarray:
-        """The codes of each word and all its one-edit neighbours, a row for each word."""
-        n, found = len(self.letters), []
-        terms, before, values = self._sums(self.length)
-        total = before[:, -1:]
-        found.append((total - terms)[:, :, None] + self.powers[:-1, None] * values)
+    def edits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Word positions and the codes of their one-edit neighbours.
+
+        Each two neighbours are listed from one side: from the longer one, or
+        from the one with the smaller symbol where they differ.
+        """
         if self.length > LEAST_LETTERS:
             _, before, _ = self._sums(self.length - 1)
-            found.append(before[:, :-1] + (before[:, -1:] - before[:, 1:]) * _UNBASE)
-        _, before, values = self._sums(self.length + 1)
-        moved = before + (before[:, -1:] - before) * np.uint64(_BASE)
-        found.append(moved[:, :, None] + self.powers[:, None] * values)
-        return np.concatenate([f.reshape(n, -1) for f in found], axis=1)
+            shorter = np.sort(before[:, :-1] + (before[:, -1:] - before[:, 1:]) * _UNBASE, axis=1)
+            # Deleting either of two equal symbols gives the same string.
+            new = np.ones(shorter.shape, bool)
+            new[:, 1:] = shorter[:, 1:] != shorter[:, :-1]
+            yield np.nonzero(new)[0], shorter[new]
+        symbol, before, values = self._sums(self.length)
+        for larger in range(1, len(values)):
+            word, place = np.nonzero(symbol < larger)
+            yield word, before[word, -1] + (values[larger] - values[symbol[word, place]]) * self.powers[place]
 
 
 def _by_length(batch: pd.DataFrame, vocabulary: int) -> Iterator[tuple[pd.DataFrame, Reduced]]:
@@ -123,21 +114,25 @@ def near_words(words: DataFrame) -> DataFrame:
     def own_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, reduced in _by_length(batch, vocabulary):
-                yield pd.DataFrame({"code": reduced.codes().view("int64"), "word": part["word"].to_numpy()})
+                yield part.assign(code=reduced.codes().view("int64"))
 
     def all_edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, reduced in _by_length(batch, vocabulary):
-                edits = np.sort(reduced.edits(), axis=1)
-                new = np.ones(edits.shape, bool)
-                new[:, 1:] = edits[:, 1:] != edits[:, :-1]
-                yield pd.DataFrame({"code": edits[new].view("int64"), "id": part["id"].to_numpy()[np.nonzero(new)[0]]})
-
-    own = words.select("word").mapInPandas(own_codes, "code bigint, word string")
-    edits = words.select("id", "word").mapInPandas(all_edits, "code bigint, id bigint")
-    near = words.select("id", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    found = edits.join(own, "code").join(near, "id")
-    return found.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+                ids = part["id"].to_numpy()
+                for word, codes in reduced.edits():
+                    yield pd.DataFrame({"code": codes.view("int64"), "other": ids[word]})
+
+    own = words.mapInPandas(own_codes, "id bigint, word string, n bigint, code bigint")
+    edits = words.select("id", "word").mapInPandas(all_edits, "code bigint, other bigint")
+    # Words that are written alike in symbols may differ in one letter too.
+    alike = own.select("code", F.col("id").alias("other"))
+    met = own.join(edits, "code").unionByName(own.join(alike, "code").where(F.col("id") < F.col("other")))
+    others = words.select(F.col("id").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = met.join(others, "other").where(F.levenshtein("word", "near", 1) == 1)
+    there = F.struct("word", "n", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(there, back))).drop("n")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -53,7 +54,7 @@ def test_word_counts(odd_docs, odd_rows, no_docs):
     counts = Counter()
     for row in odd_rows:
         text = "".join(c.lower() if c < "\x80" else c for c in row[1] or "")
-        counts.update(w for w in LETTERS.findall(text))
+        counts.update(w for w in re.findall(LETTERS, text))
     got = {r["word"]: r["n"] for r in count_words(odd_docs).collect()}
     assert got == {w: n for w, n in counts.items() if n >= 3} and len(got) > 50
     assert group_variants(count_words(no_docs)).count() == 0
