@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.plans import cooccurrence, names, quality, segments, trends
+from newsrank.plans import cooccurrence, names, quality, segments, similarity, trends
 from newsrank.operators.mentions import all_mode_mentions
-from newsrank.operators.ranking import count_items
+from newsrank.operators.ranking import count_items, null_safe_join
 from newsrank.operators.records import dedupe_records
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS
 from newsrank.session import scratch_path
@@ -284,6 +284,11 @@ def name_pagerank(spark: SparkSession, tables_dir: str, min_rows: int = 3) -> Da
     return cooccurrence.name_pagerank(read_records(spark, tables_dir), min_rows)
 
 
+def reprinted_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each article the earlier one it most resembles by its names."""
+    return similarity.reprinted_articles(read_records(spark, tables_dir))
+
+
 # -- record quality ----------------------------------------------------------
 
 
@@ -387,6 +392,37 @@ def upsert_segments_into_gkg(spark: SparkSession, tables_dir: str, table: str |
     return segments.read_by_id_day(spark, table).select(*RECORD_COLUMNS)
 
 
+def record_change_feed(spark: SparkSession, tables_dir: str, table: str | None = None, out: str | None = None) -> DataFrame:
+    """Write which records and columns the segments change in the record table
+    at ``table`` (default: the one of ``tables_dir``); return the changes."""
+    records = read_records(spark, tables_dir) if table is None else segments.read_by_id_day(spark, table)
+    path = _out(spark, out, "record_changes")
+    segments.record_changes(records, read_segments(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_and_refresh_top_names(
+    spark: SparkSession, tables_dir: str, table: str | None = None, top_table: str | None = None, k: int = DEFAULT_K
+) -> DataFrame:
+    """Merge the segment records into the record table at ``table`` and bring the
+    daily top names at ``top_table`` up to date for just the days that this
+    changes.  Returns the whole top-names table, with the touched days marked.
+
+    Without the paths, both tables are first written from the records.
+    """
+    if table is None:
+        table = _out(spark, None, "gkg_by_id_day")
+        segments.write_by_id_day(read_records(spark, tables_dir), table)
+    if top_table is None:
+        top_table = _out(spark, None, "top_names_daily")
+        segments.write_day_table(names.top_names(segments.read_by_id_day(spark, table), "strip", k), top_table)
+    updates = segments.segment_updates(read_segments(spark, tables_dir))
+    touched = segments.merge_and_refresh(spark, table, top_table, updates, lambda r: names.top_names(r, "strip", k))
+    marked = touched.withColumn("hit", F.lit(True))
+    top = null_safe_join(segments.read_day_table(spark, top_table), marked, ["day"], "left")
+    return top.select("day", "name", "count", "rank", F.coalesce("hit", F.lit(False)).alias("touched"))
+
+
 def export_segments_tsv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the record table as one tab-separated file per batch stamp and
     return the lines of the files."""

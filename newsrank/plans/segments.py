@@ -9,7 +9,7 @@ is loaded.  A line is accepted when it splits into exactly 27 tab fields
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,14 +128,40 @@ def segment_load_audit(segments: DataFrame) -> DataFrame:
     )
 
 
-def segment_updates(segments: DataFrame) -> DataFrame:
+def segment_updates(segments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One record per id among the accepted lines of every delivery: the
     latest arrival wins, then the higher line number, then the greater
-    segment name."""
+    segment name.  ``keep`` may name any of these to be returned too."""
     split = split_lines(segments, keep=("segment", "arrived_at", "line_no"))
     accepted = accepted_records(split, keep=("segment", "arrived_at", "line_no"))
     latest = latest_per_id(accepted, ["arrived_at", "line_no", "segment"])
-    return latest.select(*RECORD_COLUMNS)
+    return latest.select(*RECORD_COLUMNS, *keep)
+
+
+def record_changes(records: DataFrame, segments: DataFrame) -> DataFrame:
+    """What merging ``segments`` would change in ``records``: ``GKGRECORDID, change,
+    changed_columns, arrived_at``, one row per record id that is new or differs.
+
+    ``changed_columns`` lists, in schema order, the columns in which any present row
+    of the id differs; NULL and ``''`` count as equal.  It is empty for an insert.
+    Only the flags of the 27 columns are grouped, not the values.
+    """
+
+    def value(side: str, name: str) -> Column:
+        return F.coalesce(F.col(f"{side}.{name}").cast("string"), F.lit(""))
+
+    updates, present = segment_updates(segments, ["arrived_at"]).alias("new"), records.select(*RECORD_COLUMNS, F.lit(True).alias("known")).alias("old")
+    joined = updates.join(present, F.col("new.GKGRECORDID").eqNullSafe(F.col("old.GKGRECORDID")), "left")
+    flags = [F.max(F.col("known") & (value("new", c) != value("old", c))).alias(c) for c in RECORD_COLUMNS[1:]]
+    ids = joined.groupBy(F.col("new.GKGRECORDID").alias("id"), "new.arrived_at").agg(F.max("known").alias("known"), *flags)
+    changed = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in RECORD_COLUMNS[1:]]))
+    listed = ids.select(
+        F.col("id").alias("GKGRECORDID"),
+        F.when(F.col("known"), "update").otherwise("insert").alias("change"),
+        changed.alias("changed_columns"),
+        "arrived_at",
+    )
+    return listed.where((F.col("change") == "insert") | (F.size("changed_columns") > 0))
 
 
 def upsert_segments_into_records(records: DataFrame, segments: DataFrame) -> DataFrame:
@@ -266,3 +292,45 @@ def rerun_day(records: DataFrame, table_path: str, day: str, compute) -> None:
 def read_day_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Read a day-partitioned result table back, without its partition key."""
     return spark.read.parquet(table_path).drop(DAY_PART)
+
+
+def _write_empty_days(spark: SparkSession, table_path: str, days: Sequence[str | None], schema) -> None:
+    """Replace the partitions of ``days`` in a day table by empty ones."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for day in days:
+        part = names.DEFAULT_PARTITION_NAME() if day is None else names.escapePathName(f"d{day}")
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table_path}/{DAY_PART}={part}")
+
+
+def merge_and_refresh(
+    spark: SparkSession, records_path: str, result_path: str, updates: DataFrame, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge ``updates`` (one record per id) into the record table at
+    ``records_path`` and recompute the touched days of the day table at
+    ``result_path``; returns the touched days as a table with the column ``day``.
+
+    A day is touched if a new version of a record falls on it, or an old version did, so
+    a correction that moves a record to another day refreshes both.  Days left
+    without rows are emptied.  ``compute`` maps records to the result.  The result is
+    written before the records: if the run fails in between, the old versions are
+    still there to tell the same days when it is repeated.
+    """
+    updates = stored(updates.select(*RECORD_COLUMNS), "updates")
+    current = read_by_id_day(spark, records_path).select(*RECORD_COLUMNS)
+    replaced = current.select("GKGRECORDID", "DATE").join(
+        updates.select(F.col("GKGRECORDID").alias("_updated")), F.col("GKGRECORDID").eqNullSafe(F.col("_updated")), "left_semi"
+    )
+    days = updates.select("DATE").union(replaced.select("DATE")).select(day_prefix("DATE").alias("day")).distinct()
+    touched = stored(days, "touched-days")
+    merged = upsert_by_id(current, updates).withColumn("_day", day_prefix("DATE"))
+    affected = merged.join(touched, F.col("_day").eqNullSafe(F.col("day")), "left_semi").select(*RECORD_COLUMNS)
+    refreshed = stored(with_day_part(compute(affected)), "refreshed-days")
+    overwrite_partitions(refreshed.hint("rebalance", DAY_PART), result_path, [DAY_PART])
+    left = refreshed.select(F.col("day").alias("_left")).distinct()
+    # Days without any row: mostly none.
+    emptied = [r["day"] for r in touched.join(left, F.col("day").eqNullSafe(F.col("_left")), "left_anti").collect()]
+    _write_empty_days(spark, result_path, emptied, refreshed.drop(DAY_PART).schema)
+    upsert_in_place(spark, records_path, updates)
+    discard(refreshed)
+    discard(updates)
+    return touched
