@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.plans import cooccurrence, names, quality, segments, similarity, trends
+from newsrank.plans import associations, content, cooccurrence, names, quality, segments, similarity, trends
 from newsrank.operators.mentions import all_mode_mentions
 from newsrank.operators.ranking import count_items, null_safe_join
 from newsrank.operators.records import dedupe_records
@@ -261,6 +261,34 @@ def top10_streaks(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> D
     return trends.top10_streaks(read_records(spark, tables_dir), k)
 
 
+# -- what articles say -------------------------------------------------------
+
+
+def quote_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quotation with the person named closest to it."""
+    return content.quote_attribution(read_records(spark, tables_dir))
+
+
+def gcam_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily level of every emotion and content measure."""
+    return content.gcam_daily_profile(read_records(spark, tables_dir))
+
+
+def country_coverage_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the press of each country covers every country."""
+    return content.country_coverage_matrix(read_records(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def counted_events_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported numbers of people per day, kind of event and country."""
+    return content.counted_events_daily(read_records(spark, tables_dir))
+
+
+def theme_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which themes tend to bring a further one along."""
+    return associations.theme_association_rules(read_records(spark, tables_dir))
+
+
 # -- co-mentions and graph ------------------------------------------------
 
 
