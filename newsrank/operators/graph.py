@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.session import discard, ensure_checkpoint_dir, stored
+from newsrank.session import bucketed, discard, stored
 
 
 def both_directions(edges: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
@@ -86,11 +86,21 @@ def pagerank(
     error after a round is at most ``d^m / (1 - d^m)`` times that change, so
     the loop always ends.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     adj = both_directions(edges, src, dst, weight)
     out_w = adj.groupBy("u").agg(F.sum("w").alias("wsum"))
-    trans = adj.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wsum")).alias("p")).checkpoint(eager=True)
-    vertices = trans.select(F.col("u").alias("name")).distinct().checkpoint(eager=True)
+    with bucketed(adj.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wsum")).alias("p")), "u", "links") as links:
+        return _rank(links, damping, rel_tol, steps_per_check)
+
+
+def pagerank_step(links: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
+    """``name, score`` after one step.  The links (``u, v, p``) stay where they are;
+    only scores and what the links of each task add up to are shuffled."""
+    passed = links.join(scores.withColumnRenamed("name", "u"), "u").groupBy("v").agg(F.sum(F.col("p") * F.col("score")).alias("s"))
+    return passed.select(F.col("v").alias("name"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
+
+
+def _rank(links: DataFrame, damping: float, rel_tol: float, steps_per_check: int) -> DataFrame:
+    vertices = stored(links.select(F.col("u").alias("name")).distinct(), "vertices")
     n = vertices.count()
     if n == 0:
         return vertices.select("name", F.lit(0.0).alias("score"))
@@ -99,17 +109,10 @@ def pagerank(
     factor = damping**steps_per_check / (1.0 - damping**steps_per_check)
     stop = rel_tol * base / factor
     scores = stored(vertices.select("name", F.lit(1.0 / n).alias("score")), "scores")
-
-    def step(cur: DataFrame) -> DataFrame:
-        contrib = trans.join(cur.withColumnRenamed("name", "u"), "u").groupBy("v").agg(
-            F.sum(F.col("p") * F.col("score")).alias("s")
-        )
-        return contrib.select(F.col("v").alias("name"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
-
     while True:
         last = scores
         for _ in range(steps_per_check):
-            scores = step(scores)
+            scores = pagerank_step(links, scores, base, damping)
         scores = stored(scores, "scores")
         change = F.sum(F.abs(F.col("score") - F.col("old")))
         delta = scores.join(last.withColumnRenamed("score", "old"), "name").agg(change.alias("d")).first()["d"]

@@ -127,14 +127,17 @@ def approx_name_count_quantiles(records: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def approx_top_names_daily(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Daily top ``k`` names with counts, at most ``k`` per day.
+def approx_top_names_daily(records: DataFrame, k: int = DEFAULT_K, tracked: int = 10_000) -> DataFrame:
+    """Daily top ``k`` names with estimated counts, at most ``k`` per day.
 
-    Counts come from the partial/final hash aggregation, and a partial
-    window limit keeps only each task's local top rows per day before the
-    day shuffle, so the reported counts carry no error at all.
+    Each task keeps a frequent-items sketch of about ``tracked`` names per day, and
+    only sketches are shuffled and merged, so the shuffle does not grow with the
+    names.  With 10,000 names an estimate is off by less than 0.1% of the day's
+    mentions; days with fewer names are counted exactly.
     """
-    return top_exact(daily_counts(records), ["day"], ["name"], "count", k).select("day", "name", "count")
+    top = F.expr(f"approx_top_k(name, {int(k)}, {int(tracked)})")
+    found = mentions(records).groupBy("day").agg(top.alias("top"))
+    return found.select("day", F.inline("top").alias("name", "count"))
 
 
 def name_counts_rollup(records: DataFrame) -> DataFrame:

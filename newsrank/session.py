@@ -9,6 +9,8 @@ a shared file system the operator configures.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,3 +83,25 @@ def discard(table: DataFrame) -> None:
     sc = table.sparkSession.sparkContext
     target = sc._jvm.org.apache.hadoop.fs.Path(table.stored_path)
     target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def bucketed(df: DataFrame, column: str, name: str) -> Iterator[DataFrame]:
+    """``df`` as a table dealt and sorted by ``column``, for as long as the block runs.
+
+    Joins and groupings on the column then read it in place, where they would
+    otherwise shuffle it each time.  The files are under the checkpoint folder.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    path = scratch_path(spark, table)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(buckets, column)
+    dealt.write.format("parquet").bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(table)
+    stored_table = spark.table(table)
+    stored_table.stored_path = path
+    try:
+        yield stored_table
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+        discard(stored_table)

@@ -3,7 +3,8 @@ import os
 import pytest
 
 from newsrank import jobs
-from newsrank.operators.graph import connected_components
+from newsrank.operators.graph import connected_components, pagerank_step
+from newsrank.session import bucketed
 from tests import brute
 
 
@@ -68,3 +69,21 @@ def test_self_links_and_repeated_links(spark):
     got = {tuple(r) for r in connected_components(edges).collect()}
     assert got == {(1, 1, 1), (2, 2, 2), (3, 2, 2), (4, 4, 3), (5, 4, 3), (6, 4, 3)}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_a_pagerank_step_does_not_shuffle_the_links(spark):
+    links = spark.range(1000).selectExpr("string(id % 50) as u", "string(id) as v", "0.05D as p")
+    scores = spark.range(50).selectExpr("string(id) as name", "0.02D as score")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with bucketed(links, "u", "links") as table:
+            step = pagerank_step(table, scores, 0.003, 0.85)
+            plan = step._jdf.queryExecution().executedPlan().toString()
+            assert step.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line]
+    # The scores before the join, and the sums after it.
+    assert len(shuffled) == 2 and "Bucketed: true" in plan
+    assert not spark.catalog.listTables()
