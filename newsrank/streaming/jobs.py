@@ -85,14 +85,14 @@ def start(
     return writer.start()
 
 
-def _unloaded_first_deliveries(batch: DataFrame, registry: str, batch_id: int) -> DataFrame:
+def unloaded_first_deliveries(batch: DataFrame, registry: str, batch_id: int) -> DataFrame:
     """Lines of the first delivery of each segment, unless an earlier batch
     loaded another delivery of it; persisted because several writes of the batch read it."""
     loaded = read_before(batch.sparkSession, registry, batch_id, LOADED_DDL)
     return first_deliveries(unfinished_segments(batch, loaded)).persist()
 
 
-def _register(todo: DataFrame, registry: str, batch_id: int) -> None:
+def register(todo: DataFrame, registry: str, batch_id: int) -> None:
     write_batch(todo.groupBy("segment").agg(F.min("arrived_at").alias("arrived_at")), registry, batch_id)
 
 
@@ -105,12 +105,12 @@ def ingest_handler(root: str) -> Handler:
     go to ``<root>/loaded`` so that redeliveries are skipped."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        todo = _unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
+        todo = unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
         split = split_lines(todo).persist()
         try:
             write_batch(accepted_records(split), f"{root}/records", batch_id)
             write_batch(rejected_lines(split), f"{root}/quarantine", batch_id)
-            _register(todo, f"{root}/loaded", batch_id)
+            register(todo, f"{root}/loaded", batch_id)
         finally:
             split.unpersist()
             todo.unpersist()
@@ -200,7 +200,7 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        todo = _unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
+        todo = unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
         try:
             delta = count_items(mentions(parse_record_lines(todo), "strip", marker), ["day", "name"])
             days = _fold_counts(spark, delta, counts_path, batch_id)
@@ -208,7 +208,7 @@ def top_names_handler(root: str, k: int = DEFAULT_K, marker: str = DEFAULT_MARKE
                 counts = spark.read.parquet(counts_path).where(key_filter(DAY_PART, days))
                 ranked = top_with_ties(counts.select(DAY_PART, "day", "name", "count"), ["day"], "count", k)
                 replace_partitions(ranked, top_path, DAY_PART)
-            _register(todo, f"{root}/loaded", batch_id)
+            register(todo, f"{root}/loaded", batch_id)
         finally:
             todo.unpersist()
 
@@ -256,6 +256,34 @@ def _fold_counts(spark: SparkSession, delta: DataFrame, counts_path: str, batch_
         delta.unpersist()
 
 
+def timed_records(lines: DataFrame) -> DataFrame:
+    """``arrived_at, event_time, DATE, AllNames`` of the 27-field lines whose
+    ``DATE`` is a valid time."""
+    clean = lines.withColumn("value", strip_trailing_cr(F.col("value")))
+    recs = strict_records(clean, keep=["arrived_at"]).withColumn("event_time", parse_stamp("DATE"))
+    return recs.where(F.col("event_time").isNotNull())
+
+
+def latest_times(recs: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Per step of the batch, the latest event time in it (``high``) and in all
+    steps before (``prior``), earlier batches included."""
+    steps = recs.groupBy("arrived_at").agg(F.max("event_time").alias("high"))
+    before = latest_before(recs.sparkSession, path, batch_id, "arrived_at timestamp_ntz, high timestamp_ntz")
+    if before is not None:
+        steps = steps.unionByName(before.drop(BATCH_COL)).groupBy("arrived_at").agg(F.max("high").alias("high"))
+    # One row per arrival of the batch.
+    earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    return steps.withColumn("prior", F.max("high").over(earlier))
+
+
+def write_latest_times(steps: DataFrame, path: str, batch_id: int) -> None:
+    """Keep what ``latest_times`` of the next batch needs.  The last arrival may go
+    on in the next batch, so what came before it is kept apart."""
+    last = steps.orderBy(F.desc("arrived_at")).limit(1)
+    rest = F.struct(F.lit("0001-01-01").cast("timestamp_ntz").alias("arrived_at"), F.col("prior").alias("high"))
+    write_batch(last.select(F.inline(F.array(F.struct("arrived_at", "high"), rest))), path, batch_id)
+
+
 def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT_MARKER) -> Handler:
     """Daily strict-mode counts by event time (``DATE``), dropping a line
     whose event time is earlier than its step's watermark: the latest event
@@ -272,17 +300,9 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        todo = _unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
-        lines = todo.withColumn("value", strip_trailing_cr(F.col("value")))
-        recs = strict_records(lines, keep=["arrived_at"]).withColumn("event_time", parse_stamp("DATE"))
-        recs = recs.where(F.col("event_time").isNotNull())
-        steps = recs.groupBy("arrived_at").agg(F.max("event_time").alias("high"))
-        before = latest_before(spark, f"{root}/high", batch_id, "arrived_at timestamp_ntz, high timestamp_ntz")
-        if before is not None:
-            steps = steps.unionByName(before.drop(BATCH_COL)).groupBy("arrived_at").agg(F.max("high").alias("high"))
-        # One row per arrival of the batch.
-        earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        steps = steps.withColumn("prior", F.max("high").over(earlier)).persist()
+        todo = unloaded_first_deliveries(batch, f"{root}/loaded", batch_id)
+        recs = timed_records(todo)
+        steps = latest_times(recs, f"{root}/high", batch_id).persist()
         wm = F.col("prior") - F.expr(f"INTERVAL {delay_hours} HOURS")
         try:
             kept = recs.join(steps.select("arrived_at", wm.alias("wm")), "arrived_at").where(
@@ -290,11 +310,8 @@ def late_dropped_handler(root: str, delay_hours: int = 24, marker: str = DEFAULT
             )
             m = mentions(kept, "strict", marker, day=day_format("event_time"))
             _fold_counts(spark, count_items(m, ["day", "name"]), f"{root}/counts", batch_id)
-            # The last arrival may go on in the next batch, so what came before it is kept apart.
-            last = steps.orderBy(F.desc("arrived_at")).limit(1)
-            rest = F.struct(F.lit("0001-01-01").cast("timestamp_ntz").alias("arrived_at"), F.col("prior").alias("high"))
-            write_batch(last.select(F.inline(F.array(F.struct("arrived_at", "high"), rest))), f"{root}/high", batch_id)
-            _register(todo, f"{root}/loaded", batch_id)
+            write_latest_times(steps, f"{root}/high", batch_id)
+            register(todo, f"{root}/loaded", batch_id)
         finally:
             steps.unpersist()
             todo.unpersist()

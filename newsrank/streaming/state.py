@@ -48,6 +48,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the whole partition of ``batch_id``, also when it has no rows."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+
+
+def drop_batch(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Delete the partition of a batch."""
+    fs, hpath = _fs(spark, f"{path}/{BATCH_COL}={batch_id}")
+    fs.delete(hpath, True)
+
+
 def _read(spark: SparkSession, path: str, ids: list[int], schema: str | None) -> DataFrame | None:
     if not ids:
         return None
