@@ -1,11 +1,12 @@
 """Find credentials in texts: fixed patterns plus a character network.
 
 Three patterns give the base findings: assignments to a password-like name,
-access keys and long hexadecimal strings.  Every other long token that holds a
-digit is a candidate.  A small convolutional network reads the characters of
-each candidate and its surroundings and gives the probability of a secret; the
-candidates above a threshold are added.  The threshold is the highest that
-still finds a stated share of the held-out secrets.
+access keys and long hexadecimal strings.  Every other long token is a
+candidate, and so is what a base finding leaves of one.  A small convolutional network
+reads the characters of each candidate and its surroundings and gives the probability
+of a secret; the candidates above a threshold are added.  The threshold is the highest
+that still finds a stated share of the held-out secrets, counting those that never
+became candidates as missed.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGN_LENGTH = 8
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+LEAST = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{%d,}" % LEAST)
+JOINTS = "+/_=.-"
 
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
@@ -47,15 +49,34 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, taken: Sequence[Span]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that touch none of the ``taken`` spans."""
-    tokens = [(m.start(), m.end()) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
-    if not taken or not tokens:
-        return tokens
-    # Spans may nest, so compare with the furthest end among those that start before the token ends.
-    starts = [s for s, _, _ in taken]
-    reach = np.maximum.accumulate([e for _, _, e in taken])
-    at = np.searchsorted(starts, [e for _, e in tokens]) - 1
-    return [t for t, k in zip(tokens, at, strict=True) if k < 0 or reach[k] <= t[0]]
+    """Long tokens, and the long rests of those that the sorted spans ``taken``
+    cover in part."""
+    out, spans, k = [], [], 0
+    for start, _, end in taken:
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(end, spans[-1][1])
+        else:
+            spans.append([start, end])
+    for token in CANDIDATE.finditer(text):
+        at, stop = token.span()
+        while k < len(spans) and spans[k][1] <= at:
+            k += 1
+        cut = k
+        while cut < len(spans) and spans[cut][0] < stop:
+            out.append(_trimmed(text, at, spans[cut][0], at != token.start(), True))
+            at = spans[cut][1]
+            cut += 1
+        out.append(_trimmed(text, at, stop, at != token.start(), False))
+    return [(a, b) for a, b in out if b - a >= LEAST]
+
+
+def _trimmed(text: str, start: int, end: int, cut_before: bool, cut_after: bool) -> tuple[int, int]:
+    """A stretch of a token without what joined it to a finding before or after it."""
+    while cut_before and start < end and text[start] in JOINTS:
+        start += 1
+    while cut_after and start < end and text[end - 1] in JOINTS:
+        end -= 1
+    return start, end
 
 
 def windows(text: str, start: int, end: int) -> list[str]:
@@ -120,12 +141,13 @@ class CharNet:
     def probability(self, codes: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale * self.logits(codes) + self.shift)))
 
-    def fit(self, codes: np.ndarray, secret: np.ndarray, seed: int, epochs: int = 6, rate: float = 0.01) -> None:
-        """Adam on the logistic loss."""
+    def fit(self, codes: np.ndarray, secret: np.ndarray, seed: int, epochs: int = 12, rate: float = 0.015) -> None:
+        """Adam on the logistic loss, with steps that shrink to nothing."""
         rng = np.random.default_rng(seed)
         weights = [self.embed, self.conv, self.bias, self.out]
         mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
         chars, filters = self.embed.shape[1], self.conv.shape[1]
+        steps = epochs * -(-len(codes) // 128)
         for _ in range(epochs):
             order = rng.permutation(len(codes))
             for k in range(0, len(order), 128):
@@ -147,7 +169,7 @@ class CharNet:
                 for i, grad in enumerate((d_embed, d_conv, d_bias, pooled.T @ error)):
                     mean[i] = 0.9 * mean[i] + 0.1 * grad
                     square[i] = 0.999 * square[i] + 0.001 * grad**2
-                    weights[i] -= rate * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
+                    weights[i] -= rate * (1 - step / steps) * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, secret: np.ndarray) -> None:
         """Fit a slope and an offset to the logits by Newton steps, so that the
@@ -160,33 +182,39 @@ class CharNet:
             w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
         self.scale, self.shift = map(float, w)
 
-    def choose_threshold(self, codes: np.ndarray, secret: np.ndarray, recall: float) -> None:
-        """The highest threshold that finds at least ``recall`` of the secrets."""
-        found = np.sort(self.probability(codes[secret == 1]))
-        self.threshold = float(found[int((1 - recall) * len(found))])
+    def choose_threshold(self, scores: Sequence[float], recall: float) -> None:
+        """The highest threshold that at least ``recall`` of the secrets with these
+        ``scores`` reach."""
+        self.threshold = max(float(np.sort(scores)[int((1 - recall) * len(scores))]), 0.0)
 
 
 def made_up_findings(n: int, seed: int) -> list[tuple[str, int, int, int]]:
     """``n`` labelled tokens in context: ``text, start, end, secret``.
 
-    The secrets are random keys in common alphabets and lengths; the others
-    are what long tokens usually are: numbers, dates, versions, file names,
-    addresses, identifiers with a counter and words run together.  All of it is
-    invented from the seed.
+    The secrets are random keys in common alphabets and lengths, some without a
+    digit; the others are what long tokens usually are: numbers, dates, versions,
+    file names, addresses, identifiers, long words, words run together and lines of
+    one mark.  All of it is invented from the seed.
     """
     rng = np.random.default_rng(seed)
     letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
-    alphabets = [digits + "abcdef", letters + digits, letters + letters.upper() + digits, letters + letters.upper() + digits + "+/", letters.upper() + digits]
-    syllables = [a + b + c for a in "bdfglmnprst" for b in "aeiou" for c in ("", "n", "r", "s", "t")]
+    alphabets = [digits + "abcdef", letters + digits, letters + letters.upper() + digits, letters + letters.upper() + digits + "+/", letters.upper() + digits, letters + letters.upper()]
+    # Sounds that words of European languages are built from.
+    onsets = "b bl br c ch cl d dr f fr g gr h j k kr l m n p pr qu r s sch sh sp st str t th tr v w z".split() + [""] * 6
+    vowels = "a e i o u a e i o u e e ai au ea ee ei eu ie io ou ue".split()
+    codas = "n r s t l m n r ng nd nt ch cht st rt ck ss tz pf ft rn ble".split() + [""] * 16
+
+    def pick(sounds: list[str]) -> str:
+        return sounds[rng.integers(0, len(sounds))]
 
     def draw(alphabet: str, size: int) -> str:
         return "".join(alphabet[i] for i in rng.integers(0, len(alphabet), size))
 
     def word() -> str:
-        return "".join(syllables[i] for i in rng.integers(0, len(syllables), rng.integers(1, 5)))
+        return "".join(pick(onsets) + pick(vowels) + pick(codas) for _ in range(rng.integers(1, 5)))
 
     def harmless() -> str:
-        kind = rng.integers(0, 8)
+        kind = rng.integers(0, 13)
         number = draw(digits, int(rng.integers(1, 6)))
         return [
             lambda: draw(digits, int(rng.integers(16, 24))),
@@ -197,6 +225,11 @@ def made_up_findings(n: int, seed: int) -> list[tuple[str, int, int, int]]:
             lambda: f"{word()}{word()}{word()}{word()}{number}",
             lambda: f"{word()}_{word()}_{word()}_{number}",
             lambda: "=" * int(rng.integers(10, 20)) + number + "-" * 6,
+            lambda: JOINTS[rng.integers(0, 6)] * int(rng.integers(16, 80)),
+            lambda: "".join(word() for _ in range(6)),
+            lambda: "".join(word().capitalize() for _ in range(6)),
+            lambda: "-_./"[rng.integers(0, 4)].join(word() for _ in range(6)),
+            lambda: "".join(pick(codas) + word() for _ in range(4)),
         ][kind]()
 
     out = []
@@ -205,8 +238,12 @@ def made_up_findings(n: int, seed: int) -> list[tuple[str, int, int, int]]:
         token = draw(alphabets[rng.integers(0, len(alphabets))], int(rng.integers(16, 65))) if secret else harmless()
         token = token if len(token) >= 16 else token + word() * 6
         lead = " ".join(word() for _ in range(5))
-        hint = ["key: ", "auth=", "bearer ", "credential ", "", "", "", ""][rng.integers(0, 8)] if secret else ["", "no. ", "see ", "id: "][rng.integers(0, 4)]
+        # Keys also stand next to what a pattern finds.
+        joined = f"AKIA{draw(alphabets[4], 16)}{'/=:'[rng.integers(0, 3)]}"
+        hint = ["key: ", "auth=", "bearer ", "credential ", joined, "", "", "", ""][rng.integers(0, 9)] if secret else ["", "no. ", "see ", "id: "][rng.integers(0, 4)]
         text = f"{lead} {hint}"
+        if not secret and rng.integers(0, 5) == 0:
+            text, token = text.upper(), token.upper()
         out.append((f"{text}{token} {word()} {word()}", len(text), len(text) + len(token), secret))
     return out
 
@@ -214,16 +251,31 @@ def made_up_findings(n: int, seed: int) -> list[tuple[str, int, int, int]]:
 def train(findings: Sequence[tuple[str, int, int, int]], recall: float = 0.98, seed: int = 5) -> CharNet:
     """Fit on three fifths of the labelled findings, calibrate on one fifth and
     choose the threshold on the last."""
-    views = [(v, s) for text, a, b, s in findings for v in windows(text, a, b)[:1]]
-    codes, secret = encode(v for v, _ in views), np.array([s for _, s in views], "float64")
-    fold = np.random.default_rng(seed).permutation(len(codes)) * 5 // len(codes)
+    fold = np.random.default_rng(seed).permutation(len(findings)) * 5 // len(findings)
+    views, secret, part = [], [], []
+    for (text, start, end, label), own in zip(findings, fold, strict=True):
+        for a, b in candidates(text, base_spans(text)):
+            if a < end and start < b:
+                views.append(windows(text, a, b)[0])
+                secret.append(label)
+                part.append(own)
+    codes, secret, part = encode(views), np.array(secret, "float64"), np.array(part)
     net = CharNet.fresh(seed)
-    net.fit(codes[fold < 3], secret[fold < 3], seed)
-    net.calibrate(codes[fold == 3], secret[fold == 3])
-    net.choose_threshold(codes[fold == 4], secret[fold == 4], recall)
+    net.fit(codes[part < 3], secret[part < 3], seed)
+    net.calibrate(codes[part == 3], secret[part == 3])
+    net.choose_threshold([secret_score(net, *f[:3]) for f, own in zip(findings, fold, strict=True) if own == 4 and f[3]], recall)
     return net
 
 
+def secret_score(net: CharNet, text: str, start: int, end: int) -> float:
+    """How surely a known secret is found: 1 by a pattern, 0 if it is no candidate."""
+    base = base_spans(text)
+    if any(a < end and start < b for a, _, b in base):
+        return 1.0
+    views = [v for a, b in candidates(text, base) if a < end and start < b for v in windows(text, a, b)]
+    return float(net.probability(encode(views)).max()) if views else 0.0
+
+
 def find_spans(texts: Sequence[str | None], net: CharNet) -> list[list[Span]]:
     """All findings of each text by start, then kind; model findings never
     overlap base ones."""
