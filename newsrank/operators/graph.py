@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsrank.operators.skew import join_counted
 from newsrank.session import bucketed, discard, stored
 
 
@@ -41,13 +42,13 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")), F.sum(F.hash("lo", "hi").cast("bigint"))).first())
 
 
-def connected_components(edges: DataFrame, src: str = "name_a", dst: str = "name_b") -> DataFrame:
-    """Label each vertex with the smallest vertex of its component.
+def component_labels(edges: DataFrame, src: str = "name_a", dst: str = "name_b") -> DataFrame:
+    """``name, component``: each vertex with the smallest vertex of its component.
 
     Alternates large-star and small-star steps until every component is a
     star around its smallest vertex.  Long paths fold up exponentially, so
     the rounds grow with the logarithm of the longest path, and the number of
-    edges never grows.  Returns ``name, component, size``.
+    edges never grows.
     """
     pairs = edges.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).distinct()
     alone = F.col("hi") == F.col("lo")
@@ -62,9 +63,14 @@ def connected_components(edges: DataFrame, src: str = "name_a", dst: str = "name
     roots = state.select("lo").distinct().select(F.col("lo").alias("name"), F.col("lo").alias("component"))
     loops = all_edges.where(alone).select(F.col("hi").alias("name"))
     single = loops.join(labels.select("name").union(roots.select("name")), "name", "left_anti")
-    labels = labels.union(roots).union(single.select("name", F.col("name").alias("component")))
+    return labels.union(roots).union(single.select("name", F.col("name").alias("component")))
+
+
+def connected_components(edges: DataFrame, src: str = "name_a", dst: str = "name_b") -> DataFrame:
+    """``name, component, size``: ``component_labels`` with the components' sizes."""
+    labels = component_labels(edges, src, dst)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("name", "component", "size")
+    return join_counted(labels, sizes, "component", "size").select("name", "component", "size")
 
 
 def pagerank(
