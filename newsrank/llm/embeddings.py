@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.llm.pairs import cells, local_roots, member_pairs, whole_cells
-from newsrank.operators.graph import connected_components
+from newsrank.operators.graph import component_labels
+from newsrank.operators.skew import join_counted
 from newsrank.session import stored
 
 TABLES = 6
@@ -176,15 +177,16 @@ def near_duplicates(
     copies = whole.groupBy("vector").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(copies, "distinct-vectors")
     found = stored(near_links(distinct, least, **hashing), "links")
-    groups = connected_components(found, "key", "root").select(F.col("name").alias("key"), "component")
+    groups = component_labels(found, "key", "root").select(F.col("name").alias("key"), "component")
     linked = found.groupBy("key").agg(F.sum("links").alias("links"))
     labels = distinct.join(linked, "key", "left").join(groups, "key", "left")
     labels = labels.select(
         "vector",
+        "copies",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "key").alias("component_id"),
     )
-    members = whole.join(labels, "vector").select("key", "n_links", "component_id")
+    members = join_counted(whole, stored(labels, "labels"), "vector", "copies").select("key", "n_links", "component_id")
     lone = vectors.where(~usable(vector)).select(
         F.col(key).alias("key"), F.lit(0).cast("bigint").alias("n_links"), F.col(key).cast("bigint").alias("component_id")
     )

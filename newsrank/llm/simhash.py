@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.llm.pairs import cells, local_roots, member_pairs, whole_cells
-from newsrank.operators.graph import connected_components
+from newsrank.operators.graph import component_labels
+from newsrank.operators.skew import join_counted
 from newsrank.session import stored
 
 SEED = 42
@@ -175,11 +176,13 @@ def near_duplicates(
     with a NULL key take part, but never name a group unless all are NULL.
     """
     marked = stored(docs.select(F.col(key).alias("key"), fingerprints(text, shingle).alias("print")), "prints")
-    distinct = stored(marked.groupBy("print").agg(F.min("key").alias("first")), "distinct-prints")
-    groups = connected_components(near_links(distinct, max_bits), "a", "b").select(
+    distinct = marked.groupBy("print").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
+    distinct = stored(distinct, "distinct-prints")
+    groups = component_labels(near_links(distinct, max_bits), "a", "b").select(
         F.col("name").alias("print"), F.col("component").alias("root")
     )
-    named = distinct.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = stored(named.join(smallest, "root").select("print", "component_id"), "groups")
-    return marked.join(labels, "print").select(F.col("key").alias(key), "print", "component_id")
+    named = stored(distinct.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print")), "named-prints")
+    smallest = named.groupBy("root").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("members"))
+    labels = join_counted(named, stored(smallest, "groups"), "root", "members").select("print", "component_id", "copies")
+    found = join_counted(marked, stored(labels, "labels"), "print", "copies")
+    return found.select(F.col("key").alias(key), "print", "component_id")
