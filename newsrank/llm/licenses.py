@@ -27,6 +27,7 @@ SENTENCES = {
     "as-is": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     "no-liability": "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -75,11 +76,33 @@ SENTENCES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# What short statements call the licences: "released under the ...".
+CALLED = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache License v2.0"],
+    "GPL-2.0-only": ["GNU General Public License v2.0", "GNU General Public License, version 2", "GNU GPL v2", "GPLv2", "GPL v2"],
+    "GPL-3.0-only": ["GNU General Public License v3.0", "GNU General Public License, version 3", "GNU GPL v3", "GPLv3", "GPL v3"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License v2.1", "LGPLv2.1"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License v3.0", "LGPLv3"],
+    "AGPL-3.0-only": ["GNU Affero General Public License v3.0", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"],
+}
+
 # Licence and the sentences that make it up, tried in this order.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is", "no-liability"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse-author"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse-names"]),
@@ -132,13 +155,19 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-# Every known sentence holds one of these, so texts without them need no lookup.
-CUES = ["licens", "permi", "software", "redistribution", "endorse", "waived", "jurisdictions"]
+RULES += [(licence, [f"called-{licence}"]) for licence in CALLED]
+RULES += [(licence, [f"identifier-{licence}"]) for licence in dict.fromkeys(name for name, _ in RULES)]
 
-# A sentence may end at its closing mark before white space, at a line without
-# letters and digits, and before a line that starts with a capital, digit, comment
-# mark or bracket.
-SENTENCE_END = r"""[.!?:]["')\]]*\s+|\n[^\p{L}\p{N}\n]*(?=[\p{Lu}\p{N}\n])|\n(?=[*#/(])"""
+# Every known sentence holds one of these, so texts without them need no lookup.
+CUES = ["licens", "under ", "permi", "software", "redistribution", "endorse", "waived", "jurisdictions"]
+
+# A sentence may end at its closing mark or a bracket before white space, before a
+# bracket, a dash or a link, at a line without letters and digits, before a line that
+# starts with a capital, digit, comment mark or bracket, and after an identifier line.
+SENTENCE_END = (
+    r"""[.!?:)\]]["')\]]*\s+|\s+[-\u2013\u2014]+\s+|\s+(?=[(<\[]|https?://)"""
+    r"""|\n[^\p{L}\p{N}\n]*(?=[\p{Lu}\p{N}\n])|\n(?=[*#/(])|(?<=SPDX-License-Identifier: {0,9}[A-Za-z0-9.-]{1,40})\s"""
+)
 GAP = "[ |]+"
 NAME = rf"[\p{{L}}\p{{N}}]+(?:{GAP}[\p{{L}}\p{{N}}]+){{0,11}}?"
 
@@ -151,6 +180,21 @@ def _pattern(wording: str) -> str:
     return GAP.join([first, *(NAME if part == "<name>" else part for part in parts[1:])])
 
 
+def _known() -> tuple[dict[str, str], str]:
+    """The regular expression of each known sentence, and one for all of them."""
+    patterns = {name: _pattern(wording) for name, wording in SENTENCES.items()}
+    for licence in dict.fromkeys(name for name, _ in RULES):
+        patterns[f"identifier-{licence}"] = _pattern(f"SPDX-License-Identifier: {licence}")
+    # Longer wordings first, as a shorter one may be their beginning.
+    every = sorted(patterns.values(), key=len, reverse=True)
+    who = rf"(?:{NAME.replace(GAP, ' ')} (?:is|are) )?"
+    lead = rf"{who}(?:released|licensed|distributed|available|published){GAP}under(?:{GAP}the{GAP}terms{GAP}of)?(?:{GAP}(?:the|a))?{GAP}"
+    called = {licence: sorted(map(_pattern, names), key=len, reverse=True) for licence, names in CALLED.items()}
+    patterns |= {f"called-{licence}": f"{lead}(?:{'|'.join(names)})" for licence, names in called.items()}
+    names = sorted((n for names in called.values() for n in names), key=len, reverse=True)
+    return patterns, "|".join([*every, f"{lead}(?:{'|'.join(names)})"])
+
+
 def _normalised(text: Column) -> Column:
     marked = F.concat(F.lit("|"), F.regexp_replace(text, SENTENCE_END, "|"), F.lit("|"))
     return F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]+", " ")
@@ -163,9 +207,7 @@ def _has_cue(text: Column) -> Column:
 def licence_sentences(text: str | Column) -> Column:
     """Identifiers of the known sentences of a text, in text order."""
     text = F.col(text) if isinstance(text, str) else text
-    patterns = {name: _pattern(wording) for name, wording in SENTENCES.items()}
-    # Longer wordings first, as a shorter one may be their beginning.
-    any_known = "|".join(sorted(patterns.values(), key=len, reverse=True))
+    patterns, any_known = _known()
     found = F.regexp_extract_all(_normalised(text), F.lit(rf"\| ?({any_known})(?= ?\|)"), F.lit(1))
     named = F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in patterns.items())))
     return F.when(_has_cue(text), named).otherwise(F.array().cast("array<string>"))
