@@ -9,8 +9,9 @@ after the other, until the ranges of that prefix length hold enough
 candidates: distinct vectors other than the query, however many trees name them
 and however many copies they have.  The candidates are ranked by their cosine.
 
-The indexed vectors are dealt to blocks, each with a forest of its own, and
-every query visits every block; only the best of each block are shuffled.
+The indexed vectors are dealt to blocks, each with a forest of its own, and the
+queries to groups.  Every group visits every block in a task of its own, and the best
+of each visit are ranked together.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from newsrank.session import stored
 TREES = 64
 BITS = 32
 REACH = 0.6
-LEAST = 1000
+LEAST = 50
 BLOCK = 8192
 QUERIES_AT_ONCE = 20_000
 
@@ -37,8 +38,8 @@ class PrefixForest:
     """Sorted hash strings of the distinct vectors of one block.
 
     A query stops going up once it has found ``reach`` times as many distinct
-    other vectors as the block has, and at least ``LEAST``; smaller blocks are
-    compared whole.
+    other vectors as the block has, and at least ``LEAST``, ten for each neighbour
+    that is usually asked for.
     """
 
     def __init__(self, vectors: np.ndarray, trees: int = TREES, reach: float = REACH, seed: int = 11):
@@ -87,15 +88,11 @@ class PrefixForest:
             yield q, found, np.einsum("nd,d->n", self.vectors[found], queries[q]) / (self.norms[found] * norms[q])
 
 
-def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= size:
-            yield pd.concat(held, ignore_index=True)
-            held = []
-    if any(map(len, held)):
-        yield pd.concat(held, ignore_index=True)
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors times powers of two that bring their largest components near 1.
+    Cosines stay the same to the last bit, and no square gets too large or small."""
+    _, power = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors, -power)
 
 
 def nearest(
@@ -107,40 +104,39 @@ def nearest(
     trees: int = TREES,
     reach: float = REACH,
 ) -> DataFrame:
-    """``query_id, rank, <key>, score``: for each row that meets the condition
-    ``queries``, its ``k`` nearest other rows found, by cosine in double precision,
-    ties to the smaller key; fewer when there are fewer rows.
+    """``query_id, rank, <key>, score``: for each key with a row that meets the
+    condition ``queries``, the ``k`` nearest rows of other keys found, by cosine in
+    double precision, ties to the smaller key; fewer when there are fewer rows.
 
-    Queries go out to the blocks in groups of about ``QUERIES_AT_ONCE``, which
-    bounds what the Spark driver holds.  Vectors without a cosine take no part.
+    Vectors without a cosine and rows without a key take no part.  Of several rows
+    with the key of a query, the one with the smallest vector asks; as
+    neighbours, repeated rows count each.
     """
-    index = stored(aligned(vectors, key, vector), "index")
-    marked = vectors.where(queries).select(F.col(key).alias("query")).distinct()
-    asked = index.join(marked, F.col("key") == F.col("query"), "left_semi").withColumnRenamed("key", "query")
-    groups = -(-asked.count() // QUERIES_AT_ONCE)
-
-    def visit(ids: np.ndarray, points: np.ndarray):
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for block in _blocks(batches, BLOCK):
-                keys = block["key"].to_numpy()
-                forest = PrefixForest(np.stack(block["vector"].to_numpy()), trees, reach)
-                best = []
-                for q, found, score in forest.search(points):
-                    query = ids[q]
-                    other = keys[found] != query
-                    found, score = found[other], score[other]
-                    top = _top(keys[found], score, k)
-                    best.append(pd.DataFrame({"query_id": query, "key": keys[found[top]], "score": score[top]}))
-                yield pd.concat(best, ignore_index=True)
-
-        return search
-
-    schema = "query_id bigint, key bigint, score double"
-    found = index.sparkSession.createDataFrame([], schema)
-    for group in range(groups):
-        part = asked.where(F.pmod(F.xxhash64("query"), F.lit(groups)) == group).toPandas()
-        if len(part):
-            found = found.union(index.mapInPandas(visit(part["query"].to_numpy(), np.stack(part["vector"].to_numpy())), schema))
+    usable = aligned(vectors, key, vector).where(F.col("key").isNotNull())
+    index = stored(usable.withColumn("place", F.monotonically_increasing_id()), "index")
+    marked = vectors.where(queries).select(F.col(key).alias("key")).distinct()
+    asked = stored(index.join(marked, "key", "left_semi").groupBy("key").agg(F.min("vector").alias("vector")), "queries")
+    blocks, groups = max(1, -(-index.count() // BLOCK)), max(1, -(-asked.count() // QUERIES_AT_ONCE))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def search(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        best = [pd.DataFrame({"query_id": [], "key": [], "score": []})]
+        if len(block) and len(group):
+            keys, ids = block["key"].to_numpy(), group["key"].to_numpy()
+            forest = PrefixForest(scaled(np.stack(block["vector"].to_numpy())), trees, reach)
+            for q, found, score in forest.search(scaled(np.stack(group["vector"].to_numpy()))):
+                other = keys[found] != ids[q]
+                found, score = found[other], score[other]
+                top = _top(keys[found], score, k)
+                best.append(pd.DataFrame({"query_id": ids[q], "key": keys[found[top]], "score": score[top]}))
+        return pd.concat(best[1:] or best, ignore_index=True)
+
+    dealt = index.select("key", "vector", F.pmod("place", F.lit(blocks)).cast("int").alias("block"), every(groups).alias("group"))
+    sent = asked.select("key", "vector", every(blocks).alias("block"), F.pmod(F.xxhash64("key"), F.lit(groups)).cast("int").alias("group"))
+    cells = dealt.groupBy("block", "group").cogroup(sent.groupBy("block", "group"))
+    found = cells.applyInPandas(search, "query_id bigint, key bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("key").alias(key), "score")

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsrank.llm.embeddings import near_duplicates
-from newsrank.llm.neighbours import nearest
+from newsrank.llm.neighbours import PrefixForest, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string, score string"
 
@@ -70,7 +70,7 @@ def test_few_rows_and_ties(spark):
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
-def test_small_tables_are_compared_whole(spark):
+def test_copies_do_not_stand_in_for_others(spark):
     rng = np.random.default_rng(9)
     base = rng.normal(size=(100, 24)).astype("f4")
     base[60:] = base[7]  # copies of one vector do not stand in for others
@@ -82,3 +82,27 @@ def test_small_tables_are_compared_whole(spark):
         cosine = np.round(unit @ unit[q], 12)
         best = [i for i in np.lexsort((np.arange(100), -cosine)) if i != q][:5]
         assert [r["vec_id"] for r in got if r["query_id"] == q] == best
+
+
+def test_extreme_vectors_and_odd_keys(spark):
+    rows = [(1, [1e200, 2e200]), (2, [1e-200, 2e-200]), (3, [3.0, 1.0]), (3, [3.0, 1.0]), (None, [1.0, 2.0]), (1, [5e200, 1e200])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(frame, F.col("vec_id") < 3).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in got] == [(1, 2), (1, 3), (1, 3), (2, 1), (2, 3), (2, 3), (2, 1)]
+    assert all(0 < r["score"] <= 1 + 1e-15 for r in got)
+    groups = {tuple(r) for r in near_duplicates(frame).collect()}
+    assert {(r[0], r[2]) for r in groups} >= {(2, 1), (3, 3)}
+
+
+@pytest.mark.parametrize("size", [200, 1500])
+def test_recall_without_comparing_all(size):
+    # Vectors without any structure are the hardest to search.
+    vectors = np.random.default_rng(size).normal(size=(size, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits, seen = 0, []
+    for q, found, _ in PrefixForest(vectors).search(vectors[:100]):
+        cosine = unit @ unit[q]
+        cosine[q] = -2
+        hits += len(set(found) & set(np.argsort(-cosine)[:5]))
+        seen.append(len(found) / size)
+    assert hits >= 0.9 * 500 and np.mean(seen) < 0.8
