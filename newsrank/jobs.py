@@ -453,10 +453,10 @@ def merge_and_refresh_top_names(
 
 def export_segments_tsv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the record table as one tab-separated file per batch stamp and
-    return the lines of the files."""
-    path = _out(spark, out, "export_segments")
-    segments.write_segment_files(segments.export_lines(read_records(spark, tables_dir)), path)
-    return segments.read_segment_files(spark, path)
+    return what was written, one row per record (a value may hold line breaks)."""
+    lines = segments.export_lines(read_records(spark, tables_dir))
+    segments.write_segment_files(lines, _out(spark, out, "export_segments"))
+    return lines
 
 
 def rerun_day_overwrite(
