@@ -10,6 +10,9 @@ the original words.
 
 Short words get more symbols than long ones, and all get more as the vocabulary grows,
 so that few different words look alike in symbols at any size.
+
+A stored vocabulary is small in its files and several times larger in memory, so joins
+with it ask for a sort-merge join: a broadcast would pass it through the driver.
 """
 
 from __future__ import annotations
@@ -127,9 +130,9 @@ def near_words(words: DataFrame) -> DataFrame:
     edits = words.select("id", "word").mapInPandas(all_edits, "code bigint, other bigint")
     # Words that are written alike in symbols may differ in one letter too.
     alike = own.select("code", F.col("id").alias("other"))
-    met = own.join(edits, "code").unionByName(own.join(alike, "code").where(F.col("id") < F.col("other")))
+    met = own.join(edits.hint("merge"), "code").unionByName(own.join(alike.hint("merge"), "code").where(F.col("id") < F.col("other")))
     others = words.select(F.col("id").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = met.join(others, "other").where(F.levenshtein("word", "near", 1) == 1)
+    pairs = met.join(others.hint("merge"), "other").where(F.levenshtein("word", "near", 1) == 1)
     there = F.struct("word", "n", "near", "near_n")
     back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.select(F.inline(F.array(there, back))).drop("n")
@@ -141,7 +144,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = stored(reached.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        step = stored(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         discard(reached)
         reached = step.select("word", "root")
         reached.stored_path = step.stored_path
@@ -161,7 +164,7 @@ def group_variants(words: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     is_form = -F.col("best.less") >= RATIO * F.col("n")
-    found = words.join(near, "word", "left").select(
+    found = words.join(near.hint("merge"), "word", "left").select(
         "word",
         "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
@@ -170,5 +173,5 @@ def group_variants(words: DataFrame) -> DataFrame:
     )
     found = stored(found, "variants")
     roots = last_forms(found.where(F.col("form").isNotNull()))
-    grouped = found.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    grouped = found.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
     return grouped.select("word", "form", "root", "n", "n_near", "form_n")

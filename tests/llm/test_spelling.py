@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from newsrank.llm.spelling import LETTERS, count_words, group_variants
+from newsrank.llm.spelling import LETTERS, count_words, group_variants, near_words
 
 
 def neighbours(word, alphabet):
@@ -58,3 +58,11 @@ def test_word_counts(odd_docs, odd_rows, no_docs):
     got = {r["word"]: r["n"] for r in count_words(odd_docs).collect()}
     assert got == {w: n for w, n in counts.items() if n >= 3} and len(got) > 50
     assert group_variants(count_words(no_docs)).count() == 0
+
+
+def test_words_are_not_broadcast(spark, capsys):
+    words = spark.createDataFrame([(1, "house", 9), (2, "houses", 3), (3, "mouse", 4)], "id long, word string, n long")
+    near_words(words).explain()
+    group_variants(words.select("word", "n")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 4 and "Broadcast" not in plans
