@@ -4,8 +4,8 @@ An exact set-similarity join without comparing all pairs.  Names are ordered fro
 the rarest to the most frequent.  Two lists that share enough names must share one
 among the first few of each, so only these index a list; a name that a third of
 all articles mention is hardly ever among them.  Candidates are cut down by the lengths of
-their lists and by how much can still follow the shared name, and then verified on the
-whole lists.  Articles with the same names are one list here, so a story
+their lists, by how much can still follow the shared name and by short signatures of
+the lists, and then verified on the whole lists.  Articles with the same names are one list here, so a story
 reprinted a thousand times is compared once.
 """
 
@@ -23,6 +23,8 @@ ID = "GKGRECORDID"
 MIN_NAMES = 3
 LEAST = Fraction(1, 2)
 
+SIGNATURE = [f"bits_{i}" for i in range(4)]
+
 
 def record_name_lists(records: DataFrame, min_names: int = MIN_NAMES) -> DataFrame:
     """``GKGRECORDID, names``: each record's sorted distinct non-empty names over all
@@ -32,13 +34,26 @@ def record_name_lists(records: DataFrame, min_names: int = MIN_NAMES) -> DataFra
     return rows.groupBy(ID).agg(names.alias("names")).where(F.size("names") >= min_names)
 
 
+def _signature() -> list[Column]:
+    """Aggregates over the numbers of a list's names: 256 bits, each telling whether
+    an odd number of names falls on it.
+
+    Shared names fall on the same bits, so every bit in which two lists differ
+    stands for at least one name that only one of them has.
+    """
+    place = F.pmod(F.hash("number"), F.lit(64 * len(SIGNATURE)))
+    bit = F.expr("shiftleft(1L, pmod(hash(number), 64))")
+    return [F.bit_xor(F.when(F.floor(place / 64) == i, bit).otherwise(F.lit(0).cast("bigint"))).alias(c) for i, c in enumerate(SIGNATURE)]
+
+
 def _rarest_first(lists: DataFrame) -> DataFrame:
-    """``list, first, size, names`` with names as numbers, the rarest first."""
+    """``list, first, size, names`` and the signature, with names as numbers, the
+    rarest first."""
     flat = lists.select("list", F.explode("names").alias("name"))
     counted = flat.groupBy("name").agg(F.count(F.lit(1)).alias("lists"))
     numbered = stored(counted.withColumn("number", F.monotonically_increasing_id()), "name-frequencies")
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("lists", "number"))), lambda n: n["number"])
-    coded = flat.join(numbered, "name").groupBy("list").agg(ordered.alias("names"))
+    coded = flat.join(numbered, "name").groupBy("list").agg(ordered.alias("names"), *_signature())
     return lists.select("list", "first").join(coded, "list").withColumn("size", F.size("names"))
 
 
@@ -48,25 +63,34 @@ def _index_length(size: Column, least: Fraction) -> Column:
     return size - F.ceil(size * p / q).cast("int") + 1
 
 
-def similar_lists(coded: DataFrame, least: Fraction = LEAST) -> DataFrame:
-    """``later, earlier, shared, similarity`` for every two lists with a similarity
-    (shared names / distinct names of both) of at least ``least``; ``later`` is
-    the one whose ``first`` record comes later."""
+def candidate_pairs(coded: DataFrame, least: Fraction = LEAST) -> DataFrame:
+    """``later, earlier``: all pairs of lists with a similarity of at least ``least``,
+    and few others."""
     p, q = least.numerator, least.denominator
     prefix = F.slice("names", 1, _index_length(F.col("size"), least))
-    entries = coded.select("list", "first", "size", F.posexplode(prefix).alias("at", "name"))
+    entries = coded.select("list", "first", "size", *SIGNATURE, F.posexplode(prefix).alias("at", "name"))
     a, b = entries.alias("a"), entries.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     # At most the shared name and all that follow it in the shorter rest.
     most = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SIGNATURE)
     met = a.join(
         b,
         (F.col("a.name") == F.col("b.name"))
         & (F.col("a.first") > F.col("b.first"))
         & (F.least("a.size", "b.size") * q >= F.greatest("a.size", "b.size") * p)
-        & (most * (p + q) >= sizes * p),
+        & (most * (p + q) >= sizes * p)
+        & (differing * (p + q) <= sizes * (q - p)),
     )
-    pairs = met.select(F.col("a.list").alias("later"), F.col("b.list").alias("earlier")).distinct()
+    return met.select(F.col("a.list").alias("later"), F.col("b.list").alias("earlier")).distinct()
+
+
+def similar_lists(coded: DataFrame, least: Fraction = LEAST) -> DataFrame:
+    """``later, earlier, shared, similarity`` for every two lists with a similarity
+    (shared names / distinct names of both) of at least ``least``; ``later`` is
+    the one whose ``first`` record comes later."""
+    p, q = least.numerator, least.denominator
+    pairs = candidate_pairs(coded, least)
     lists = coded.select("list", "names")
     shared = F.size(F.array_intersect("names_a", "names_b"))
     verified = (

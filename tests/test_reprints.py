@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from newsrank import jobs
-from newsrank.plans.similarity import record_name_lists, reprinted_articles, similar_lists
+from newsrank.plans.similarity import _rarest_first, candidate_pairs, record_name_lists, reprinted_articles, similar_lists
 from newsrank.sources.tables import read_records
 from tests.records import record, records_df
 
@@ -63,3 +63,11 @@ def test_lists_meet_by_rare_names_only(spark):
     pairs = similar_lists(coded)
     plan = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert "Cross" not in plan and pairs.count() == 0
+
+
+def test_lists_that_share_a_name_by_chance_are_not_compared(spark):
+    rng = random.Random(5)
+    lists = [(i, f"r{i:03d}", rng.sample([f"N{k}" for k in range(80)], 8)) for i in range(200)]
+    coded = _rarest_first(spark.createDataFrame(lists, "list long, first string, names array<string>"))
+    alike = sum(3 * len(set(a[2]) & set(b[2])) >= 16 for a in lists for b in lists if a[0] < b[0])
+    assert alike <= candidate_pairs(coded).count() < alike + 20
