@@ -171,6 +171,7 @@ def upsert_segments_into_records(records: DataFrame, segments: DataFrame) -> Dat
 
 
 ID_DAY = "id_day"
+MOST_FILES = 20
 
 
 def id_day() -> Column:
@@ -187,7 +188,7 @@ def write_by_id_day(records: DataFrame, table_path: str) -> None:
     """Write records as a table partitioned by ``id_day``; Spark splits a busy
     day over several tasks."""
     rows = records.select(*RECORD_COLUMNS).withColumn(ID_DAY, id_day())
-    rows.hint("rebalance", ID_DAY).write.mode("overwrite").partitionBy(ID_DAY).parquet(table_path)
+    rows.hint("rebalance", ID_DAY).write.mode("overwrite").option("compression", "zstd").partitionBy(ID_DAY).parquet(table_path)
 
 
 def read_by_id_day(spark: SparkSession, table_path: str) -> DataFrame:
@@ -199,8 +200,10 @@ def upsert_in_place(spark: SparkSession, table_path: str, updates: DataFrame) ->
     """Replace, in the table at ``table_path``, the rows of every id in
     ``updates`` (one record per id) and insert new ids.
 
-    Only the days the updates' ids fall in are read and rewritten.  Replacing
-    rows by id is idempotent.  The new partitions are first written to the
+    Only the days the updates' ids fall in are read and rewritten.  Their rows are
+    shuffled only if the days have more than ``MOST_FILES`` files on average, to put
+    them into fewer; otherwise tasks write what they read, without the few replaced rows.
+    Replacing rows by id is idempotent.  The new partitions are first written to the
     checkpoint folder, so that their rows exist elsewhere while Spark swaps the
     partitions; that copy is deleted only after the swap.
     """
@@ -209,9 +212,15 @@ def upsert_in_place(spark: SparkSession, table_path: str, updates: DataFrame) ->
     touched = [r[0] for r in keyed.select(ID_DAY).distinct().collect()]
     if touched:
         current = read_by_id_day(spark, table_path).where(F.col(ID_DAY).isin(touched))
-        merged = stored(upsert_by_id(current, keyed), "merged")
-        overwrite_partitions(merged.hint("rebalance", ID_DAY), table_path, [ID_DAY])
+        same = F.col("GKGRECORDID").eqNullSafe(F.col("_replaced"))
+        ids = keyed.select(F.col("GKGRECORDID").alias("_replaced"))
+        replaced = stored(ids.join(current.select("GKGRECORDID"), same, "left_semi"), "replaced-ids")
+        files = current.select("_metadata.file_path").distinct().count()
+        merged = stored(current.join(replaced, same, "left_anti").unionByName(keyed), "merged")
+        crowded = files > MOST_FILES * len(touched)
+        overwrite_partitions(merged.hint("rebalance", ID_DAY) if crowded else merged, table_path, [ID_DAY])
         discard(merged)
+        discard(replaced)
     discard(keyed)
 
 

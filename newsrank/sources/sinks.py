@@ -50,6 +50,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(*partition_by)
         .parquet(path)
     )

@@ -26,6 +26,7 @@ from newsrank.operators.records import (
     first_deliveries,
     rejected_lines,
     split_lines,
+    upsert_by_id,
 )
 from newsrank.plans.segments import (
     read_by_id_day,
@@ -35,6 +36,7 @@ from newsrank.plans.segments import (
     write_by_id_day,
 )
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER, RECORD_COLUMNS, RECORD_DDL, SEGMENT_SCHEMA
+from newsrank.session import discard, stored
 from newsrank.streaming.state import (
     BATCH_COL,
     exists,
@@ -331,18 +333,21 @@ def late_dropped_counts(spark: SparkSession, root: str) -> DataFrame | None:
 def upsert_handler(root: str, base: DataFrame) -> Handler:
     """Apply each batch's accepted records to the record table by id.
 
-    The table ``<root>/table`` starts as ``base`` and is partitioned by the
-    batch date in the id; a batch reads and rewrites only the dates of its
-    ids.  Replacing rows by id is idempotent, so a replayed batch leaves the
+    The table ``<root>/table`` is partitioned by the batch date in the id.  The
+    first batch is merged into ``base`` as the table is written; a later one reads and
+    rewrites only the dates of its ids.  Replacing rows by id is idempotent, so a replayed batch leaves the
     same table.
     """
     table = f"{root}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not exists(spark, f"{table}/_SUCCESS"):
-            write_by_id_day(base, table)
-        upsert_in_place(spark, table, segment_updates(batch))
+        if exists(spark, f"{table}/_SUCCESS"):
+            upsert_in_place(spark, table, segment_updates(batch))
+            return
+        updates = stored(segment_updates(batch), "updates")
+        write_by_id_day(upsert_by_id(base.select(*RECORD_COLUMNS), updates), table)
+        discard(updates)
 
     return handle
 

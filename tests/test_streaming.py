@@ -220,3 +220,12 @@ def test_a_delivery_split_over_two_batches_loses_nothing(spark, scratch, make, r
         handler(own.where("line_no > 1"), 2 * i + 1)
     a, b = read(spark, whole), read(spark, parts)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_the_first_batch_is_merged_as_the_table_is_written(spark, scratch, monkeypatch):
+    # Made-up records; the table must not be written once and then rewritten.
+    monkeypatch.setattr(sj, "upsert_in_place", None)
+    base = records_df(spark, [record("20150218231545-1", "20150218231545", "Old,1"), record("20150218231545-2", "20150218231545", "Kept,1")])
+    batch = spark.createDataFrame([("20150218231545.000.gkg.csv", T, 1, line())], "segment string, arrived_at timestamp_ntz, line_no long, value string")
+    sj.upsert_handler(scratch, base)(batch, 0)
+    assert sorted(r["AllNames"] for r in sj.upserted_table(spark, scratch, base).collect()) == ["Ada,1", "Kept,1"]
