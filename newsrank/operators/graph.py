@@ -87,15 +87,17 @@ def pagerank(
     ``score(v) = (1 - d)/V + d * sum_u score(u) * w(u, v) / W(u)`` where
     ``W(u)`` is the total weight of ``u``'s edges.  Runs rounds of
     ``steps_per_check`` steps, checkpointing once per round, until the L1
-    change over a round guarantees a relative error below ``rel_tol`` for
-    every score.  With contraction factor ``d`` and ``m`` steps per round, the
-    error after a round is at most ``d^m / (1 - d^m)`` times that change, so
-    the loop always ends.
+    change in a round's last step guarantees a relative error below ``rel_tol`` for
+    every score.  With contraction factor ``d`` the error after a step is at most
+    ``d / (1 - d)`` times its change, so the loop always ends.  It starts from each
+    vertex's share of all weights, which would be the solution without damping.
     """
+    # Read four times; computing them may be the longest part.
+    edges = stored(edges.select(src, dst, weight), "edges")
     adj = both_directions(edges, src, dst, weight)
     out_w = adj.groupBy("u").agg(F.sum("w").alias("wsum"))
     with bucketed(adj.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wsum")).alias("p")), "u", "links") as links:
-        return _rank(links, damping, rel_tol, steps_per_check)
+        return _rank(links, out_w, damping, rel_tol, steps_per_check)
 
 
 def pagerank_step(links: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
@@ -105,21 +107,24 @@ def pagerank_step(links: DataFrame, scores: DataFrame, base: float, damping: flo
     return passed.select(F.col("v").alias("name"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
 
 
-def _rank(links: DataFrame, damping: float, rel_tol: float, steps_per_check: int) -> DataFrame:
-    vertices = stored(links.select(F.col("u").alias("name")).distinct(), "vertices")
-    n = vertices.count()
+def _rank(links: DataFrame, weights: DataFrame, damping: float, rel_tol: float, steps_per_check: int) -> DataFrame:
+    vertices = stored(weights.select(F.col("u").alias("name"), "wsum"), "vertices")
+    n, total = vertices.agg(F.count(F.lit(1)), F.sum("wsum")).first()
     if n == 0:
         return vertices.select("name", F.lit(0.0).alias("score"))
     base = (1.0 - damping) / n
     # The smallest score is at least (1-d)/n.
-    factor = damping**steps_per_check / (1.0 - damping**steps_per_check)
-    stop = rel_tol * base / factor
-    scores = stored(vertices.select("name", F.lit(1.0 / n).alias("score")), "scores")
+    stop = rel_tol * base * (1.0 - damping) / damping
+    share = F.col("wsum") / F.lit(float(total))
+    scores = stored(vertices.select("name", (F.lit(base) + F.lit(damping) * share).alias("score")), "scores")
     while True:
-        last = scores
-        for _ in range(steps_per_check):
-            scores = pagerank_step(links, scores, base, damping)
-        scores = stored(scores, "scores")
+        start = last = scores
+        if steps_per_check > 1:
+            for _ in range(steps_per_check - 1):
+                last = pagerank_step(links, last, base, damping)
+            last = stored(last, "scores")
+            discard(start)
+        scores = stored(pagerank_step(links, last, base, damping), "scores")
         change = F.sum(F.abs(F.col("score") - F.col("old")))
         delta = scores.join(last.withColumnRenamed("score", "old"), "name").agg(change.alias("d")).first()["d"]
         discard(last)

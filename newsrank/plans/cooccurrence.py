@@ -16,7 +16,7 @@ from newsrank.operators.graph import connected_components, pagerank
 from newsrank.operators.mentions import distinct_row_names, mentions
 from newsrank.operators.ranking import count_items, null_safe_join, top_exact, top_with_ties
 from newsrank.schema import DEFAULT_K, DEFAULT_MARKER
-from newsrank.session import materialized
+from newsrank.session import materialized, stored
 
 
 def row_names(records: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
@@ -126,9 +126,11 @@ def pairs_from_rows(rows: DataFrame) -> DataFrame:
 def co_mention_edges(records: DataFrame, min_rows: int = 3, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Undirected weighted edges ``name_a < name_b`` co-occurring in at least
     ``min_rows`` records over the whole table."""
-    rows = frequent_row_names(records, min_rows, marker) if min_rows > 1 else row_names(records, marker)
-    pairs = pairs_from_rows(rows)
-    weights = pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("weight"))
+    return _edges(frequent_row_names(records, min_rows, marker) if min_rows > 1 else row_names(records, marker), min_rows)
+
+
+def _edges(rows: DataFrame, min_rows: int) -> DataFrame:
+    weights = pairs_from_rows(rows).groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("weight"))
     return weights.where(F.col("weight") >= min_rows)
 
 
@@ -139,5 +141,14 @@ def name_graph_components(records: DataFrame, min_rows: int = 3) -> DataFrame:
 
 
 def name_pagerank(records: DataFrame, min_rows: int = 3, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of names in the co-mention graph; scores sum to 1."""
-    return pagerank(co_mention_edges(records, min_rows), damping=damping)
+    """Weighted PageRank of names in the co-mention graph; scores sum to 1.
+
+    Names are numbered first, so that pairs, edges and steps carry numbers.
+    """
+    rows = row_names(records).where(F.size("names") >= 2).withColumn("rid", F.monotonically_increasing_id())
+    flat = rows.select("rid", "day", F.explode("names").alias("name"))
+    frequent = flat.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_rows)
+    numbered = stored(frequent.select("name", F.monotonically_increasing_id().alias("number")), "names")
+    kept = flat.join(numbered, "name").select("rid", "day", F.col("number").alias("name"))
+    scores = pagerank(_edges(_regroup(kept), min_rows), damping=damping)
+    return scores.withColumnRenamed("name", "number").join(numbered, "number").select("name", "score")

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from newsrank import jobs
+from newsrank.operators import graph
 from newsrank.operators.graph import connected_components, pagerank_step
 from newsrank.session import bucketed
 from tests import brute
@@ -87,3 +88,12 @@ def test_a_pagerank_step_does_not_shuffle_the_links(spark):
     # The scores before the join, and the sums after it.
     assert len(shuffled) == 2 and "Bucketed: true" in plan
     assert not spark.catalog.listTables()
+
+
+def test_pagerank_of_a_dense_graph_takes_few_steps(spark, monkeypatch):
+    edges = spark.createDataFrame([(a, b, 3 + a * b % 7) for a in range(30) for b in range(a)], "name_a long, name_b long, weight long")
+    steps = []
+    monkeypatch.setattr(graph, "pagerank_step", lambda *args: steps.append(1) or pagerank_step(*args))
+    scores = {r["name"]: r["score"] for r in graph.pagerank(edges).collect()}
+    assert len(scores) == 30 and abs(sum(scores.values()) - 1) < 1e-9
+    assert len(steps) <= 10
