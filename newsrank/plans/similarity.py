@@ -65,15 +65,16 @@ def _index_length(size: Column, least: Fraction) -> Column:
 
 def candidate_pairs(coded: DataFrame, least: Fraction = LEAST) -> DataFrame:
     """``later, earlier``: all pairs of lists with a similarity of at least ``least``,
-    and few others."""
+    and few others.  The signature only spares comparisons; lists may come without."""
     p, q = least.numerator, least.denominator
+    signature = [c for c in SIGNATURE if c in coded.columns]
     prefix = F.slice("names", 1, _index_length(F.col("size"), least))
-    entries = coded.select("list", "first", "size", *SIGNATURE, F.posexplode(prefix).alias("at", "name"))
+    entries = coded.select("list", "first", "size", *signature, F.posexplode(prefix).alias("at", "name"))
     a, b = entries.alias("a"), entries.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     # At most the shared name and all that follow it in the shorter rest.
     most = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SIGNATURE)
+    differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in signature)
     met = a.join(
         b,
         (F.col("a.name") == F.col("b.name"))
